@@ -37,13 +37,15 @@ class TableStore:
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.root = f"{base}/loanlens-{self.run_id}"
         self._versions: dict[str, int] = {}
+        self._parts: dict[str, list[str]] = {}
+        self._seq = 0
 
     def path(self, name: str, version: int | None = None) -> str:
         v = self._versions.get(name, 0) if version is None else version
         return f"{self.root}/{name}/v{v:05d}"
 
     def has(self, name: str) -> bool:
-        return name in self._versions
+        return name in self._versions or name in self._parts
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and read it back."""
@@ -56,7 +58,24 @@ class TableStore:
         self._versions[name] = version
         return self.read(name)
 
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add ``df`` as a new part of the append-only table ``name``."""
+        parts = self._parts.setdefault(name, [])
+        self._seq += 1
+        target = f"{self.root}/{name}/part{self._seq:05d}"
+        df.write.mode("errorifexists").parquet(target)
+        parts.append(target)
+
+    def parts(self, name: str) -> int:
+        return len(self._parts.get(name, []))
+
+    def start_parts(self, name: str) -> None:
+        """Begin a new run of parts; earlier parts stay on disk but are no longer read."""
+        self._parts.pop(name, None)
+
     def read(self, name: str) -> DataFrame:
+        if name in self._parts:
+            return self.spark.read.parquet(*self._parts[name])
         if name not in self._versions:
             raise KeyError(f"table {name!r} has not been written in this store")
         return self.spark.read.parquet(self.path(name))
