@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -46,7 +46,13 @@ def _norm(v):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     df = df.astype(object).where(pd.notna(df), None)
     out = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple(
+            (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+            for x in r
+        )
+
+    return sorted(out, key=key)
 
 
 def assert_frames_match(spark_df, sql: str, data_dir: str, rel: float = 1e-9) -> None:
