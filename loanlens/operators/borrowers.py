@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.functions.columns import normalise_space
 
@@ -38,7 +39,7 @@ def exposure(loans: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _casefold(titles: pd.Series) -> pd.Series:
     return titles.str.casefold()
 
