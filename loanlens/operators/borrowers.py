@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.columns import normalise_space
 
+# Python workers may not have this package installed: ship the module's
+# functions by value with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OPEN_STATUSES = ["Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)"]
 
 
