@@ -1,33 +1,23 @@
 """Streaming jobs over the servicing feed.
 
-Each job reads ``loan_updates`` as a stream, keeps its state in Spark's
-checkpointed state store and writes micro-batch results through the
-exactly-once ``StreamWorkspace`` sink. Reports are deduplicated by
-``update_id`` in state, with no watermark: a report that arrives months late
-is still counted, and a redelivered copy is counted once however late it
-comes. The dedup state therefore grows with the number of messages; on a
-cluster, run with the RocksDB state store provider.
+Each job reads ``loan_updates`` as a stream, checkpoints its progress and
+writes micro-batch results through the exactly-once ``StreamWorkspace``
+sink. The aggregating jobs keep their state in Spark's state store; the
+alert job keeps each loan's reports in a bucketed table of its workspace.
+Reports are deduplicated by ``update_id`` with no watermark: a report that
+arrives months late is still counted, and a redelivered copy is counted
+once however late it comes. The dedup state therefore grows with the number
+of messages; on a cluster, run with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanlens.functions.columns import TROUBLED_STATUSES, canonical_status, month_start, nan_to_null
 from loanlens.operators.servicing import LATE_DAYS
-from loanlens.streaming.feed import StreamWorkspace
-
-# Python workers may not have this package installed: ship the module's
-# functions by value with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from loanlens.streaming.feed import StreamWorkspace, is_directory
 
 # Registers of the distinct-loan sketch: 2^16 gives about 0.4% standard error.
 SKETCH_LG_K = 16
@@ -101,68 +91,82 @@ def active_loans(stream: DataFrame, ws: StreamWorkspace, lg_k: int = SKETCH_LG_K
     )
 
 
-_ALERT_STATE = "update_ids array<bigint>, as_of array<bigint>, received array<bigint>, statuses array<string>"
-_ALERT_OUT = "loan_id bigint, update_id bigint, as_of_us bigint, loan_status string, prev_status string"
-_TROUBLED = frozenset(TROUBLED_STATUSES)
+# Buckets of the per-loan report state; a batch reads only the buckets it touches.
+STATE_BUCKETS = 64
 
 
-def _loan_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a loan's new reports into its state and emit its full current alert list.
-
-    A marker row (null update_id) is always emitted, so a loan whose alerts
-    were all withdrawn replaces its earlier alert list with an empty one.
-    """
-    loan_id = int(key[0])
-    reports: dict[int, tuple[int, int, str]] = {}
-    if state.exists:
-        ids, as_of, received, statuses = state.get
-        reports.update({int(u): (int(a), int(r), s) for u, a, r, s in zip(ids, as_of, received, statuses)})
-    for pdf in batches:
-        for u, a, r, s in zip(pdf["update_id"], pdf["as_of_us"], pdf["received_us"], pdf["loan_status"]):
-            reports.setdefault(int(u), (int(a), int(r), s))
-    ordered = sorted(reports.items(), key=lambda kv: (kv[1][0], kv[1][1], kv[0]))
-    state.update(
-        (
-            [u for u, _ in ordered],
-            [v[0] for _, v in ordered],
-            [v[1] for _, v in ordered],
-            [v[2] for _, v in ordered],
-        )
-    )
-    rows = [(loan_id, None, None, None, None)]
-    prev = None
-    for u, (a, _, s) in ordered:
-        if s in _TROUBLED and (prev is None or prev not in _TROUBLED):
-            rows.append((loan_id, u, a, s, prev))
-        prev = s
-    yield pd.DataFrame(rows, columns=["loan_id", "update_id", "as_of_us", "loan_status", "prev_status"]).astype(
-        {"loan_id": "int64", "update_id": "Int64", "as_of_us": "Int64"}
-    )
+def judge_alerts(reports: DataFrame) -> DataFrame:
+    """Reports whose status is troubled while the previous report's is not (or is absent)."""
+    w = Window.partitionBy("loan_id").orderBy("as_of", "received_at", "update_id")
+    troubled = F.col("loan_status").isin(TROUBLED_STATUSES)
+    prev = F.lag("loan_status").over(w)
+    judged = reports.withColumn("prev_status", prev)
+    return judged.filter(troubled & (F.col("prev_status").isNull() | ~F.col("prev_status").isin(TROUBLED_STATUSES)))
 
 
-def delinquency_alerts(stream: DataFrame, ws: StreamWorkspace) -> DataFrame:
+def delinquency_alerts(stream: DataFrame, ws: StreamWorkspace, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Alerts for reports entering a troubled status, judged in report order.
 
-    Per-loan state (the loan's distinct usable reports) lives in the state
-    store via ``applyInPandasWithState``; every batch re-judges only the
-    loans it touches and replaces their alert lists in the table.
+    The per-loan state is the loan's distinct usable reports, kept in a
+    table of the workspace partitioned by a hash bucket of the loan id.
+    Each micro-batch reads the stored reports of the loans it touches (only
+    their buckets are scanned), re-judges those loans in report order and
+    writes their full alert lists, plus a marker row per loan, tagged with
+    the batch id. A late report that lands between two others therefore
+    replaces the loan's earlier alerts. Replaying a batch after a restart
+    appends reports that deduplicate by ``update_id`` and rewrites the same
+    alert lists, so nothing is lost or repeated.
     """
-    s = _usable(stream).select(
-        "loan_id",
-        "update_id",
-        F.unix_micros("as_of").alias("as_of_us"),
-        F.unix_micros("received_at").alias("received_us"),
-        "loan_status",
+    spark = stream.sparkSession
+    state_path = f"{ws.root}/reports"
+    cols = ["loan_id", "update_id", "as_of", "received_at", "loan_status"]
+    feed = _usable(stream).select(*cols)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["update_id"]).withColumn(
+            "bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
+        ).persist()
+        try:
+            touched_buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+            if not touched_buckets:
+                return
+            touched = new.select("loan_id").distinct()
+            merged = new
+            if is_directory(spark, state_path):
+                stored = (
+                    spark.read.parquet(state_path)
+                    .filter(F.col("bucket").isin(touched_buckets))
+                    .join(touched, "loan_id", "left_semi")
+                )
+                merged = stored.unionByName(new).dropDuplicates(["update_id"])
+            alerts = judge_alerts(merged).select(*cols[:3], "loan_status", "prev_status")
+            markers = touched.select(
+                "loan_id",
+                F.lit(None).cast("long").alias("update_id"),
+                F.lit(None).cast("timestamp").alias("as_of"),
+                F.lit(None).cast("string").alias("loan_status"),
+                F.lit(None).cast("string").alias("prev_status"),
+            )
+            ws.write_batch(alerts.unionByName(markers), batch_id)
+            new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(state_path)
+        finally:
+            new.unpersist()
+
+    query = (
+        feed.writeStream.outputMode("append")
+        .option("checkpointLocation", ws.checkpoint)
+        .foreachBatch(process)
+        .trigger(availableNow=True)
+        .start()
     )
-    alerts = s.groupBy("loan_id").applyInPandasWithState(
-        _loan_alerts, _ALERT_OUT, _ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    ws.run(alerts, "update")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
     latest = ws.read_latest(["loan_id"])
     if latest is None:
-        return stream.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "update_id bigint, loan_id bigint, as_of timestamp, loan_status string, prev_status string"
         )
     return latest.filter(F.col("update_id").isNotNull()).select(
-        "update_id", "loan_id", F.timestamp_micros("as_of_us").alias("as_of"), "loan_status", "prev_status"
+        "update_id", "loan_id", "as_of", "loan_status", "prev_status"
     )
