@@ -156,8 +156,18 @@ def describe(df: DataFrame, column: str) -> DataFrame:
         F.max("v").alias("max"),
     )
     quartiles = exact_quantiles(values, "v", [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
-    # both sides are single rows
-    return moments.crossJoin(quartiles).select("count", "mean", "stddev", "min", "q1", "median", "q3", "max")
+    # a global aggregate is one row; its values ride along as literals
+    m = moments.first()
+    return quartiles.select(
+        F.lit(m["count"]).alias("count"),
+        F.lit(m["mean"]).cast("double").alias("mean"),
+        F.lit(m["stddev"]).cast("double").alias("stddev"),
+        F.lit(m["min"]).cast("double").alias("min"),
+        "q1",
+        "median",
+        "q3",
+        F.lit(m["max"]).cast("double").alias("max"),
+    )
 
 
 def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
@@ -173,8 +183,9 @@ def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
             "upper_fence": F.col("q3") + F.lit(whisker) * F.col("iqr"),
         }
     )
-    # q is a single row
-    placed = values.crossJoin(F.broadcast(q))
+    # q is one global row; its values ride along as literals
+    row = q.first()
+    placed = values.withColumns({c: F.lit(row[c]).cast("double") for c in q.columns})
     inside_low = F.col("v") >= F.col("lower_fence")
     inside_high = F.col("v") <= F.col("upper_fence")
     return placed.groupBy("q1", "median", "q3", "iqr", "lower_fence", "upper_fence").agg(

@@ -7,7 +7,7 @@ only then look across files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import nan_to_null
@@ -29,9 +29,9 @@ def listings(book: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def file_report(book: DataFrame) -> DataFrame:
     """Per extract file: rows, loans, repeated rows, loans superseded by a later file, current loans."""
     per = listings(book)
-    last = F.max("source_file").over(Window.partitionBy("id"))
-    # one row per (id, file): a loan has at most one row per extract file
-    marked = per.withColumn("superseded", F.col("source_file") < last)
+    # the newest file per loan is a partial aggregate; joining it back keeps a much-relisted id off one window task
+    newest = per.groupBy("id").agg(F.max("source_file").alias("_last"))
+    marked = per.join(newest, "id", "inner").withColumn("superseded", F.col("source_file") < F.col("_last"))
     return (
         marked.groupBy("source_file")
         .agg(

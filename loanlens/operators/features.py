@@ -111,8 +111,9 @@ def scaling_table(stats: DataFrame, columns: Sequence[str] = tuple(CONTINUOUS))
 
 def standardise(encoded: DataFrame, stats: DataFrame, columns: Sequence[str] = tuple(CONTINUOUS)) -> DataFrame:
     """Add ``<c>_z = (c - mean) / population deviation``, 0 when the deviation is 0."""
-    # stats is a single row
-    joined = encoded.crossJoin(F.broadcast(stats))
+    # stats is one global row, fitted once; its values are applied as literals
+    row = stats.first()
+    joined = encoded.withColumns({c: F.lit(row[c]).cast("double") for c in stats.columns})
     z = {
         f"{c}_z": F.when(F.col(f"_sd_{c}") == 0, F.lit(0.0)).otherwise(
             (F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")
@@ -157,10 +158,9 @@ def train_test_split(features: DataFrame, test_size: float = 0.2, salt: str = SP
     """``is_test`` on exactly ceil(test_size x n) rows, chosen by a salted hash of the id."""
     keyed = features.withColumn("_h", _hash_order(salt))
     ranked = exact_rank(keyed, "_h", tie_breaker=["id"])
-    # n is a single row
-    n = features.agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.ceil(F.lit(test_size) * F.col("_n") - F.lit(1e-9))
-    return ranked.crossJoin(F.broadcast(n)).withColumn("is_test", F.col("_rank") < cut).drop("_h", "_rank", "_n")
+    n = features.count()
+    cut = F.ceil(F.lit(test_size) * F.lit(n) - F.lit(1e-9))
+    return ranked.withColumn("is_test", F.col("_rank") < cut).drop("_h", "_rank")
 
 
 def assign_folds(features: DataFrame, k: int = 10, salt: str = FOLD_SALT) -> DataFrame:

@@ -38,7 +38,10 @@ def with_range(df: DataFrame, groups: Sequence[str], order: str, ranges: int = D
     """Add ``_range``: the ordered range (0 .. ranges-1) of each row within its group."""
     bounds = _range_bounds(df, groups, order, ranges)
     # bounds has one row per group: groups x (ranges - 1) doubles in total.
-    joined = df.join(F.broadcast(bounds), list(groups), "inner") if groups else df.crossJoin(F.broadcast(bounds))
+    if groups:
+        joined = df.join(F.broadcast(bounds), list(groups), "inner")
+    else:
+        joined = df.withColumn("_bounds", F.lit(bounds.first()["_bounds"]).cast("array<double>"))
     v = F.col(order)
     return joined.withColumn("_range", F.size(F.filter(F.col("_bounds"), lambda b: b < v))).drop("_bounds")
 
@@ -106,7 +109,10 @@ def exact_quantiles(
     ranked = running_totals(counts, groups, value, ["_n"])
     sizes = counts.groupBy(*groups).agg(F.sum("_n").alias("n"))
     # one row per group
-    placed = ranked.join(F.broadcast(sizes), groups, "inner") if groups else ranked.crossJoin(F.broadcast(sizes))
+    if groups:
+        placed = ranked.join(F.broadcast(sizes), groups, "inner")
+    else:
+        placed = ranked.withColumn("n", F.lit(sizes.first()["n"]).cast("bigint"))
     aggs: list[Column] = [F.first("n").alias("n")]
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)

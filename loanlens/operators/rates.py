@@ -29,10 +29,11 @@ def card_months(card: DataFrame, last_month: DataFrame) -> DataFrame:
     start = F.when(
         F.dayofmonth("effective_from") == 1, F.col("effective_from")
     ).otherwise(F.add_months(F.trunc("effective_from", "month"), 1))
-    end_excl = F.coalesce(F.col("effective_to"), F.date_add(F.col("last_month"), 1))
+    # last_month is one global row
+    last = F.lit(last_month.first()["last_month"]).cast("date")
+    end_excl = F.coalesce(F.col("effective_to"), F.date_add(last, 1))
     stop = F.trunc(F.date_sub(end_excl, 1), "month")
-    # last_month is a single row
-    spans = card.crossJoin(F.broadcast(last_month)).select(
+    spans = card.select(
         "sub_grade", F.col("int_rate").alias("posted_rate"), start.alias("_start"), stop.alias("_stop")
     )
     return spans.filter(F.col("_start") <= F.col("_stop")).select(

@@ -6,10 +6,11 @@ canonicalised (trimmed, matched case-insensitively). A loan's reports are
 ordered by ``as_of``, then ``received_at``, then ``update_id``.
 
 Latest-per-loan results use ``max(struct(order..., values...))``, which
-combines map-side. Sequence results (spells, transitions, collected cash,
-panels) need the previous report of the same loan and use a window
-partitioned by loan. One loan reports at most once a month, so a
-partition holds at most its months on book, whatever the feed size.
+combines map-side. Sequence results (spells, transitions, collected cash)
+need the previous report of the same loan; they window each (loan,
+``as_of``) and carry the last report of one reporting month to the next
+through a table with one row per loan and month (``operators.sequences``),
+so a loan with an outsized share of the feed is still spread over tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import BAD_STATUSES, canonical_status, month_start, nan_to_null
+from loanlens.operators.sequences import with_lag, with_prior_max, with_running_sum
 
 ORDER = ["as_of", "received_at", "update_id"]
 
@@ -40,10 +42,6 @@ def usable_reports(updates: DataFrame) -> DataFrame:
     )
 
 
-def _loan_order() -> Window:
-    return Window.partitionBy("loan_id").orderBy(*ORDER)
-
-
 def latest_report(reports: DataFrame) -> DataFrame:
     """Per loan: the last report in report order and the number of reports."""
     row = F.struct(*ORDER, "loan_status", "total_pymnt", "last_pymnt_d")
@@ -88,36 +86,41 @@ def upsert_status(loans: DataFrame, reports: DataFrame) -> DataFrame:
 
 def with_previous(reports: DataFrame) -> DataFrame:
     """Add the previous report's status and payment total (null for a loan's first)."""
-    w = _loan_order()
-    return reports.withColumns(
-        {"prev_status": F.lag("loan_status").over(w), "prev_total_pymnt": F.lag("total_pymnt").over(w)}
-    )
+    lagged = with_lag(reports, "loan_id", "as_of", ORDER, ["loan_status", "total_pymnt"])
+    return lagged.withColumnRenamed("prev_loan_status", "prev_status")
 
 
 def status_spells(reports: DataFrame) -> DataFrame:
     """One row per unbroken spell of the same status per loan, numbered in report order."""
-    w = _loan_order()
     marked = with_previous(reports).withColumn(
         "_new", F.when(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("loan_status")), 1).otherwise(0)
     )
-    numbered = marked.withColumn("spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    numbered = with_running_sum(marked, "loan_id", "as_of", ORDER, "_new", "spell").withColumn(
+        "spell", F.col("spell").cast("int")
+    )
     spells = numbered.groupBy("loan_id", "spell").agg(
-        F.first("loan_status").alias("loan_status"),
+        F.max("loan_status").alias("loan_status"),
         F.min(F.struct(*ORDER)).alias("_first"),
         F.max(F.struct(*ORDER, "total_pymnt")).alias("_last"),
         F.count(F.lit(1)).alias("reports"),
     )
-    # one row per spell; a loan has few spells
-    nxt = Window.partitionBy("loan_id").orderBy("spell")
-    return spells.select(
-        "loan_id",
-        "spell",
-        "loan_status",
-        F.col("_first.as_of").alias("valid_from"),
-        F.lead(F.col("_first.as_of")).over(nxt).alias("valid_to"),
-        "reports",
-        F.col("_last.total_pymnt").alias("last_total_pymnt"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    # a spell ends where the loan's next spell starts: an equi-join, not a per-loan window
+    starts = spells.select(
+        "loan_id", (F.col("spell") - 1).alias("spell"), F.col("_first.as_of").alias("valid_to")
+    )
+    return (
+        spells.join(starts, ["loan_id", "spell"], "left")
+        .select(
+            "loan_id",
+            "spell",
+            "loan_status",
+            F.col("_first.as_of").alias("valid_from"),
+            "valid_to",
+            "reports",
+            F.col("_last.total_pymnt").alias("last_total_pymnt"),
+        )
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )
 
 
 def rebuild_spells(history: DataFrame, reports: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -158,12 +161,10 @@ def feed_health(updates: DataFrame) -> DataFrame:
     )
     distinct = distinct_messages(updates.select("update_id", "loan_id", "as_of", "received_at"))
     late = F.col("received_at") > F.col("as_of") + F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS")
-    earlier = Window.partitionBy("loan_id").orderBy(F.unix_micros("received_at")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    flagged = distinct.withColumns(
-        {"_late": late, "_ooo": F.coalesce(F.max("as_of").over(earlier) > F.col("as_of"), F.lit(False))}
+    prior = with_prior_max(
+        distinct, "loan_id", month_start("received_at"), F.unix_micros("received_at"), "as_of", "_prior_as_of"
     )
+    flagged = prior.withColumns({"_late": late, "_ooo": F.coalesce(F.col("_prior_as_of") > F.col("as_of"), F.lit(False))})
     per = flagged.groupBy(month_start("received_at").alias("arrival_month")).agg(
         F.count(F.lit(1)).alias("updates"), F.count_if("_late").alias("late"), F.count_if("_ooo").alias("out_of_order")
     )
@@ -185,6 +186,7 @@ def monthly_panel(reports: DataFrame) -> DataFrame:
     span = per_month.groupBy("loan_id").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
     months = span.select("loan_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     dense = months.join(per_month, ["loan_id", "month"], "left")
+    # one row per loan and calendar month here, so a loan's window is bounded by the calendar
     w = Window.partitionBy("loan_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     carried = dense.withColumn("_c", F.last("_r", ignorenulls=True).over(w))
     return carried.select(

@@ -294,7 +294,10 @@ def repayment_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     aucs = S.roc_auc(scored, ["fold"]).agg(
         F.avg("auc_score").alias("mean_auc_score"), F.avg("auc_label").alias("mean_auc_label")
     )
-    # aucs is one row
-    return per_threshold.crossJoin(F.broadcast(aucs)).withColumnRenamed("groups", "folds").withColumnRenamed(
+    # aucs is one global row
+    a = aucs.first()
+    return per_threshold.withColumns(
+        {c: F.lit(a[c]).cast("double") for c in aucs.columns}
+    ).withColumnRenamed("groups", "folds").withColumnRenamed(
         "usable_groups", "usable_folds"
     )

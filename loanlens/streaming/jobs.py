@@ -12,10 +12,11 @@ of messages; on a cluster, run with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import TROUBLED_STATUSES, canonical_status, month_start, nan_to_null
+from loanlens.operators.sequences import with_lag
 from loanlens.operators.servicing import LATE_DAYS
 from loanlens.streaming.feed import StreamWorkspace, is_directory
 
@@ -97,10 +98,10 @@ STATE_BUCKETS = 64
 
 def judge_alerts(reports: DataFrame) -> DataFrame:
     """Reports whose status is troubled while the previous report's is not (or is absent)."""
-    w = Window.partitionBy("loan_id").orderBy("as_of", "received_at", "update_id")
     troubled = F.col("loan_status").isin(TROUBLED_STATUSES)
-    prev = F.lag("loan_status").over(w)
-    judged = reports.withColumn("prev_status", prev)
+    judged = with_lag(reports, "loan_id", "as_of", ["as_of", "received_at", "update_id"], ["loan_status"]).withColumnRenamed(
+        "prev_loan_status", "prev_status"
+    )
     return judged.filter(troubled & (F.col("prev_status").isNull() | ~F.col("prev_status").isin(TROUBLED_STATUSES)))
 
 
