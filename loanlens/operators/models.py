@@ -271,12 +271,14 @@ def out_of_fold(
 ) -> DataFrame:
     """Score each row with a balanced classifier fitted on the other folds.
 
-    ``folded`` should be persisted or read from a written table: it is read
-    once per fold fit. The fits are independent jobs and run ``parallelism``
-    at a time, as MLlib's cross-validator does; the scoring is one pass.
+    ``folded`` is read once per fold fit, so it is first checkpointed to the
+    session's shared checkpoint folder: the fits read those files, and a lost
+    executor costs a re-read, not a rerun of the lineage. The fits are
+    independent jobs and run ``parallelism`` at a time, as MLlib's
+    cross-validator does; the scoring is one pass.
     """
 
-    cached = folded.persist()
+    cached = folded.checkpoint()
     per_fold = class_counts(cached, label, by="fold")
     classes = {c for _, c in per_fold}
 
@@ -284,9 +286,6 @@ def out_of_fold(
         counts = {c: sum(n for (f, cc), n in per_fold.items() if cc == c and f != fold) for c in classes}
         return fit_classifier(cached.filter(F.col("fold") != fold), features, label, counts=counts)
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            models = dict(zip(range(k), pool.map(fit, range(k))))
-        return score_by_group(folded, models, "fold")
-    finally:
-        cached.unpersist()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        models = dict(zip(range(k), pool.map(fit, range(k))))
+    return score_by_group(cached, models, "fold")

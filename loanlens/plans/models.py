@@ -191,7 +191,8 @@ def training_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, float]]:
-    split = _split(spark, data_dir).cache()
+    # fitted and then scored: checkpointed once so both read the same files
+    split = _split(spark, data_dir).checkpoint()
     coefs = M.fit_classifier(split.filter(~F.col("is_test")), M.HOLDOUT_FEATURES)
     scored = M.score(split, coefs).withColumns(
         {"predicted": F.col("prediction"), "model_name": F.lit("holdout_classifier")}
@@ -283,7 +284,7 @@ def repayment_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per threshold; the fold AUCs (from scores and from hard calls)
     repeat on every row.
     """
-    scored = _oof(spark, data_dir).withColumn("predicted", F.col("prediction")).cache()
+    scored = _oof(spark, data_dir).withColumn("predicted", F.col("prediction")).checkpoint()
     lifts = S.threshold_returns(scored, ["fold"]).withColumns(
         {
             "lift": F.when(F.col("selected") > 0, F.col("lift")),
