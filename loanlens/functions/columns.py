@@ -24,6 +24,10 @@ COHORT_STATUSES = ["Fully Paid", "Charged Off", "Default"]
 # Outcomes counted as a charge-off.
 BAD_STATUSES = ["Charged Off", "Default"]
 
+# Statuses that close a loan by paying it off, and all statuses that close it.
+PAID_OFF_STATUSES = ["Fully Paid", "Does not meet the credit policy. Status:Fully Paid"]
+CLOSED_STATUSES = [*PAID_OFF_STATUSES, "Charged Off", "Default", "Does not meet the credit policy. Status:Charged Off"]
+
 # Servicing statuses in their canonical spelling.
 KNOWN_STATUSES = [
     "Fully Paid",

@@ -18,7 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import BAD_STATUSES, canonical_status, month_start, nan_to_null
+from loanlens.functions.columns import (
+    BAD_STATUSES,
+    CLOSED_STATUSES,
+    PAID_OFF_STATUSES,
+    canonical_status,
+    month_start,
+    nan_to_null,
+)
 from loanlens.operators.sequences import with_lag, with_prior_max, with_running_sum
 
 ORDER = ["as_of", "received_at", "update_id"]
@@ -203,8 +210,7 @@ def charge_off_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
     vintage = loans.filter(F.col("is_valid")).select(
         F.col("id").alias("loan_id"), "issue_month", F.trunc("issue_month", "quarter").alias("issue_quarter")
     )
-    mob = (F.year("as_of") - F.year("issue_month")) * 12 + (F.month("as_of") - F.month("issue_month"))
-    placed = reports.join(vintage, "loan_id", "inner").withColumn("months_on_book", mob.cast("int")).filter(
+    placed = reports.join(vintage, "loan_id", "inner").withColumn("months_on_book", months_on_book()).filter(
         F.col("months_on_book") >= 0
     )
     bad = F.col("loan_status").isin(BAD_STATUSES)
@@ -231,3 +237,71 @@ def charge_off_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
         "failed",
         (F.col("failed") / F.col("loans").cast("double")).alias("rate"),
     )
+
+
+def months_on_book() -> F.Column:
+    """Whole calendar months from ``issue_month`` to the month of ``as_of``."""
+    mob = (F.year("as_of") - F.year("issue_month")) * 12 + (F.month("as_of") - F.month("issue_month"))
+    return mob.cast("int")
+
+
+def prepayment_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
+    """Monthly prepayment speed of each issue quarter's valid loans by months on book.
+
+    A loan closes at the months on book of its first report (in report
+    order) with a closing status; it prepaid there when that status is a
+    paid-off one and the month is before its term ends. ``open_loans`` at m
+    counts the quarter's loans not closed before m, ``smm`` is prepaid /
+    open (single monthly mortality) and ``cpr`` the annualised
+    1 - (1 - smm)^12.
+    """
+    vintage = loans.filter(F.col("is_valid")).select(
+        F.col("id").alias("loan_id"),
+        "issue_month",
+        F.trunc("issue_month", "quarter").alias("issue_quarter"),
+        F.regexp_extract("term", r"([0-9]+)", 1).try_cast("int").alias("term_months"),
+    )
+    placed = reports.join(vintage, "loan_id", "inner").withColumn("months_on_book", months_on_book()).filter(
+        F.col("months_on_book") >= 0
+    )
+    closing = F.col("loan_status").isin(CLOSED_STATUSES)
+    per_loan = placed.groupBy("issue_quarter", "loan_id").agg(
+        F.min(F.when(closing, F.struct(*ORDER, "months_on_book", "loan_status"))).alias("_close"),
+        F.max("months_on_book").alias("max_mob"),
+        F.max("term_months").alias("term_months"),
+    )
+    closed = per_loan.filter(F.col("_close").isNotNull()).select(
+        "issue_quarter",
+        F.col("_close.months_on_book").alias("months_on_book"),
+        (
+            F.col("_close.loan_status").isin(PAID_OFF_STATUSES)
+            & (F.col("_close.months_on_book") < F.col("term_months"))
+        ).alias("_prepaid"),
+    )
+    exits = closed.groupBy("issue_quarter", "months_on_book").agg(
+        F.count(F.lit(1)).alias("_closed"), F.count_if(F.coalesce(F.col("_prepaid"), F.lit(False))).alias("prepaid")
+    )
+    sizes = vintage.groupBy("issue_quarter").agg(F.count(F.lit(1)).alias("loans"))
+    reach = per_loan.groupBy("issue_quarter").agg(F.max("max_mob").alias("max_mob"))
+    # quarters x months on book: small
+    spine = reach.select("issue_quarter", F.explode(F.sequence(F.lit(0), F.col("max_mob"))).alias("months_on_book"))
+    before = Window.partitionBy("issue_quarter").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, -1)
+    curve = (
+        spine.join(exits, ["issue_quarter", "months_on_book"], "left")
+        .join(sizes, "issue_quarter", "inner")
+        .withColumns(
+            {
+                "open_loans": F.col("loans") - F.coalesce(F.sum(F.coalesce(F.col("_closed"), F.lit(0))).over(before), F.lit(0)),
+                "prepaid": F.coalesce(F.col("prepaid"), F.lit(0)),
+            }
+        )
+    )
+    smm = F.when(F.col("open_loans") > 0, F.col("prepaid") / F.col("open_loans").cast("double"))
+    return curve.select(
+        "issue_quarter",
+        "months_on_book",
+        "open_loans",
+        "prepaid",
+        smm.alias("smm"),
+        (F.lit(1.0) - F.pow(F.lit(1.0) - smm, F.lit(12.0))).alias("cpr"),
+    )

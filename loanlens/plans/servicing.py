@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import KNOWN_STATUSES
+from loanlens.functions.columns import CLOSED_STATUSES, KNOWN_STATUSES, PAID_OFF_STATUSES
 from loanlens.operators import servicing as V
 from loanlens.plans.common import LOANS_CTE_SQL, loans
 from loanlens.sources.store import TableStore
@@ -205,3 +205,54 @@ def cumulative_charge_off_curve(spark: SparkSession, data_dir: str) -> DataFrame
     """Cumulative charged-off share of each issue quarter's loans by months on book."""
     base = loans(spark, data_dir, ["issue_month", "is_valid"])
     return V.charge_off_curve(base, _reports(spark, data_dir))
+
+
+def prepayment_speed_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prepayment speed (SMM and annualised CPR) of each issue quarter by months on book."""
+    base = loans(spark, data_dir, ["issue_month", "term", "is_valid"])
+    return V.prepayment_curve(base, _reports(spark, data_dir))
+
+
+PREPAYMENT_SPEED_BY_VINTAGE_SQL = LOANS_CTE_SQL + "," + REPORTS_CTE_SQL.replace("WITH ", "", 1) + f""",
+vintage AS (
+  SELECT id AS loan_id, issue_month, CAST(date_trunc('quarter', issue_month) AS DATE) AS issue_quarter,
+    TRY_CAST(NULLIF(regexp_extract(term, '([0-9]+)', 1), '') AS INTEGER) AS term_months
+  FROM loans_v WHERE is_valid
+),
+placed AS (
+  SELECT * FROM (
+    SELECT v.issue_quarter, r.loan_id, v.term_months, r.loan_status, r.as_of, r.received_at, r.update_id,
+      CAST((year(r.as_of) - year(v.issue_month)) * 12 + (month(r.as_of) - month(v.issue_month)) AS INTEGER) AS mob
+    FROM reports r JOIN vintage v USING (loan_id)
+  ) WHERE mob >= 0
+),
+first_close AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY as_of, received_at, update_id) AS _rn
+    FROM placed WHERE loan_status IN ({", ".join(f"'{s}'" for s in CLOSED_STATUSES)})
+  ) WHERE _rn = 1
+),
+exits AS (
+  SELECT issue_quarter, mob, count(*) AS closed_n,
+    count(*) FILTER (WHERE loan_status IN ({", ".join(f"'{s}'" for s in PAID_OFF_STATUSES)}) AND mob < term_months)
+      AS prepaid_n
+  FROM first_close GROUP BY 1, 2
+),
+sizes AS (SELECT issue_quarter, count(*) AS loans FROM vintage GROUP BY 1),
+reach AS (SELECT issue_quarter, max(mob) AS max_mob FROM placed GROUP BY 1),
+spine AS (SELECT issue_quarter, unnest(range(0, max_mob + 1)) AS mob FROM reach),
+curve AS (
+  SELECT s.issue_quarter, s.mob, z.loans, coalesce(e.closed_n, 0) AS closed_n, coalesce(e.prepaid_n, 0) AS prepaid
+  FROM spine s JOIN sizes z USING (issue_quarter) LEFT JOIN exits e USING (issue_quarter, mob)
+),
+opened AS (
+  SELECT *, loans - coalesce(sum(closed_n) OVER (PARTITION BY issue_quarter ORDER BY mob
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS open_loans
+  FROM curve
+)
+SELECT issue_quarter, CAST(mob AS INTEGER) AS months_on_book, CAST(open_loans AS BIGINT) AS open_loans,
+  CAST(prepaid AS BIGINT) AS prepaid,
+  CASE WHEN open_loans > 0 THEN prepaid / CAST(open_loans AS DOUBLE) END AS smm,
+  1 - pow(1 - CASE WHEN open_loans > 0 THEN prepaid / CAST(open_loans AS DOUBLE) END, 12) AS cpr
+FROM opened
+"""
