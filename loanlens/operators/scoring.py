@@ -142,15 +142,26 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame
     AUC = sum over distinct scores of pos(s) x (bad loans below s + neg(s) / 2),
     divided by P x N. The running count of bad loans uses range-bucketed
     running totals, so no task sees more than a slice of a group's scores.
+
+    The scored loans are reduced once to counts per (group, score, call) and
+    that table is checkpointed: the ranking reads it several times, and
+    without the checkpoint each read would rerun the scan and joins that
+    produced it.
     """
     by = list(by)
-    counts = score_counts(scored, by)
+    calls = score_counts(scored, [*by, "predicted"]).checkpoint()
+    counts = calls.groupBy(*by, "prob").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     cum = running_totals(counts, by, "prob", ["neg"])
     part = cum.withColumn("_pairs", F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5)))
     area = part.groupBy(*by).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_pairs").alias("_pairs")
     )
-    cells = _cells(scored, by)
+    cells = calls.groupBy(*by).agg(
+        F.sum(F.when(F.col("predicted") == 0, F.col("neg"))).alias("tn"),
+        F.sum(F.when(F.col("predicted") == 1, F.col("neg"))).alias("fp"),
+        F.sum(F.when(F.col("predicted") == 0, F.col("pos"))).alias("fn"),
+        F.sum(F.when(F.col("predicted") == 1, F.col("pos"))).alias("tp"),
+    ).fillna(0, ["tn", "fp", "fn", "tp"])
     tpr = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double"))
     tnr = F.try_divide(F.col("tn").cast("double"), (F.col("tn") + F.col("fp")).cast("double"))
     labels = cells.select(*by, ((tpr + tnr) / F.lit(2.0)).alias("auc_label"))
@@ -194,10 +205,11 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFra
 
     An origin point (0, 0) with null threshold is point 0. A group without
     both classes gives no rows. Neighbouring points are found by joining on
-    the exact rank, not by an ordered window over the whole group.
+    the exact rank, not by an ordered window over the whole group. The
+    counts per distinct score are checkpointed once, as in ``roc_auc``.
     """
     by = list(by)
-    counts = score_counts(scored, by).withColumn("_one", F.lit(1))
+    counts = score_counts(scored, by).checkpoint().withColumn("_one", F.lit(1))
     cum = running_totals(counts, by, "prob", ["pos", "neg", "_one"], descending=True)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
     totals = totals.filter((F.col("P") > 0) & (F.col("N") > 0))
