@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import flag
+from loanlens.sources.store import materialize
 
 # Terms of the inference logit, without the intercept.
 LOGIT_TERMS = [
@@ -271,14 +272,14 @@ def out_of_fold(
 ) -> DataFrame:
     """Score each row with a balanced classifier fitted on the other folds.
 
-    ``folded`` is read once per fold fit, so it is first checkpointed to the
-    session's shared checkpoint folder: the fits read those files, and a lost
+    ``folded`` is read once per fold fit, so it is first written to the
+    session's shared workspace: the fits read those files, and a lost
     executor costs a re-read, not a rerun of the lineage. The fits are
     independent jobs and run ``parallelism`` at a time, as MLlib's
     cross-validator does; the scoring is one pass.
     """
 
-    cached = folded.checkpoint()
+    cached = materialize(folded, "folded")
     per_fold = class_counts(cached, label, by="fold")
     classes = {c for _, c in per_fold}
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import flag
 from loanlens.operators.ranking import running_totals
+from loanlens.sources.store import materialize
 
 # Thresholds of the back-tests: 0.50 to 0.90 in steps of 0.05, as exact decimals.
 THRESHOLDS = [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9]
@@ -144,12 +145,12 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame
     running totals, so no task sees more than a slice of a group's scores.
 
     The scored loans are reduced once to counts per (group, score, call) and
-    that table is checkpointed: the ranking reads it several times, and
-    without the checkpoint each read would rerun the scan and joins that
-    produced it.
+    that table is written once to the shared workspace: the ranking reads it
+    several times, and each read of an unwritten table would rerun the scan
+    and joins that produced it.
     """
     by = list(by)
-    calls = score_counts(scored, [*by, "predicted"]).checkpoint()
+    calls = materialize(score_counts(scored, [*by, "predicted"]), "score_calls")
     counts = calls.groupBy(*by, "prob").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     cum = running_totals(counts, by, "prob", ["neg"])
     part = cum.withColumn("_pairs", F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * F.lit(0.5)))
@@ -206,10 +207,10 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFra
     An origin point (0, 0) with null threshold is point 0. A group without
     both classes gives no rows. Neighbouring points are found by joining on
     the exact rank, not by an ordered window over the whole group. The
-    counts per distinct score are checkpointed once, as in ``roc_auc``.
+    counts per distinct score are written once, as in ``roc_auc``.
     """
     by = list(by)
-    counts = score_counts(scored, by).checkpoint().withColumn("_one", F.lit(1))
+    counts = materialize(score_counts(scored, by), "score_counts").withColumn("_one", F.lit(1))
     cum = running_totals(counts, by, "prob", ["pos", "neg", "_one"], descending=True)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
     totals = totals.filter((F.col("P") > 0) & (F.col("N") > 0))

@@ -27,6 +27,7 @@ from loanlens.functions.columns import (
     nan_to_null,
 )
 from loanlens.operators.sequences import with_lag, with_prior_max, with_running_sum
+from loanlens.sources.store import materialize
 
 ORDER = ["as_of", "received_at", "update_id"]
 
@@ -111,7 +112,9 @@ def status_spells(reports: DataFrame) -> DataFrame:
         F.max(F.struct(*ORDER, "total_pymnt")).alias("_last"),
         F.count(F.lit(1)).alias("reports"),
     )
-    # a spell ends where the loan's next spell starts: an equi-join, not a per-loan window
+    # a spell ends where the loan's next spell starts: an equi-join, not a per-loan window;
+    # the spells are written once so both sides of the join read the same files
+    spells = materialize(spells, "spells")
     starts = spells.select(
         "loan_id", (F.col("spell") - 1).alias("spell"), F.col("_first.as_of").alias("valid_to")
     )

@@ -9,7 +9,7 @@ from loanlens.operators import features as FT
 from loanlens.operators import models as M
 from loanlens.operators import scoring as S
 from loanlens.plans.common import LOANS_CTE_SQL, cohort
-from loanlens.sources.store import TableStore
+from loanlens.sources.store import TableStore, materialize
 
 # Number of features recursive elimination keeps.
 KEEP_FEATURES = 20
@@ -191,8 +191,8 @@ def training_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, float]]:
-    # fitted and then scored: checkpointed once so both read the same files
-    split = _split(spark, data_dir).checkpoint()
+    # fitted and then scored: written once so both read the same files
+    split = materialize(_split(spark, data_dir), "split")
     coefs = M.fit_classifier(split.filter(~F.col("is_test")), M.HOLDOUT_FEATURES)
     scored = M.score(split, coefs).withColumns(
         {"predicted": F.col("prediction"), "model_name": F.lit("holdout_classifier")}
@@ -284,7 +284,7 @@ def repayment_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per threshold; the fold AUCs (from scores and from hard calls)
     repeat on every row.
     """
-    scored = _oof(spark, data_dir).withColumn("predicted", F.col("prediction")).checkpoint()
+    scored = materialize(_oof(spark, data_dir).withColumn("predicted", F.col("prediction")), "oof_scores")
     lifts = S.threshold_returns(scored, ["fold"]).withColumns(
         {
             "lift": F.when(F.col("selected") > 0, F.col("lift")),

@@ -79,3 +79,16 @@ class TableStore:
         if name not in self._versions:
             raise KeyError(f"table {name!r} has not been written in this store")
         return self.spark.read.parquet(self.path(name))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared workspace and read it back.
+
+    This cuts the lineage in one pass over the data. An eager reliable
+    ``checkpoint()`` costs two: one job for its count and another that
+    recomputes the data to write it.
+    """
+    spark = df.sparkSession
+    target = f"{workspace_root(spark)}/loanlens-scratch/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
