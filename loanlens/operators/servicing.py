@@ -213,24 +213,36 @@ def charge_off_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
     vintage = loans.filter(F.col("is_valid")).select(
         F.col("id").alias("loan_id"), "issue_month", F.trunc("issue_month", "quarter").alias("issue_quarter")
     )
-    placed = reports.join(vintage, "loan_id", "inner").withColumn("months_on_book", months_on_book()).filter(
-        F.col("months_on_book") >= 0
+    # the feed reduced to one row per loan and report month, so a loan's rows in the join are
+    # bounded by the calendar
+    monthly = reports.groupBy("loan_id", month_start("as_of").alias("report_month")).agg(
+        F.max(F.col("loan_status").isin(BAD_STATUSES)).alias("_bad")
+    )
+    mob = _months_between_starts("issue_month", "report_month")
+    on_book = mob >= 0
+    per_loan = (
+        vintage.join(monthly, "loan_id", "left")
+        .groupBy("loan_id", "issue_quarter")
+        .agg(
+            F.min(F.when(on_book & F.col("_bad"), mob)).alias("fail_mob"),
+            F.max(F.when(on_book, mob)).alias("max_mob"),
+        )
     )
-    bad = F.col("loan_status").isin(BAD_STATUSES)
-    per_loan = placed.groupBy("issue_quarter", "loan_id").agg(
-        F.min(F.when(bad, F.col("months_on_book"))).alias("fail_mob"), F.max("months_on_book").alias("max_mob")
+    # every valid loan with its failure month (if any), reduced to a quarters x months table
+    # that is written once and read by each branch below
+    cells = materialize(
+        per_loan.groupBy("issue_quarter", "fail_mob").agg(F.count(F.lit(1)).alias("_n"), F.max("max_mob").alias("max_mob")),
+        "charge_off_cells",
     )
-    sizes = vintage.groupBy("issue_quarter").agg(F.count(F.lit(1)).alias("loans"))
-    reach = per_loan.groupBy("issue_quarter").agg(F.max("max_mob").alias("max_mob"))
-    fails = per_loan.filter(F.col("fail_mob").isNotNull()).groupBy("issue_quarter", F.col("fail_mob").alias("months_on_book")).agg(
-        F.count(F.lit(1)).alias("_new")
+    sizes = cells.groupBy("issue_quarter").agg(F.sum("_n").alias("loans"), F.max("max_mob").alias("max_mob"))
+    fails = cells.filter(F.col("fail_mob").isNotNull()).select(
+        "issue_quarter", F.col("fail_mob").alias("months_on_book"), F.col("_n").alias("_new")
     )
-    # quarters x months on book: small
-    spine = reach.select("issue_quarter", F.explode(F.sequence(F.lit(0), F.col("max_mob"))).alias("months_on_book"))
+    spine = sizes.select("issue_quarter", F.explode(F.sequence(F.lit(0), F.col("max_mob"))).alias("months_on_book"))
     w = Window.partitionBy("issue_quarter").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
     curve = (
         spine.join(fails, ["issue_quarter", "months_on_book"], "left")
-        .join(sizes, "issue_quarter", "inner")
+        .join(sizes.select("issue_quarter", "loans"), "issue_quarter", "inner")
         .withColumn("failed", F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(w))
     )
     return curve.select(
@@ -242,10 +254,9 @@ def charge_off_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def months_on_book() -> F.Column:
-    """Whole calendar months from ``issue_month`` to the month of ``as_of``."""
-    mob = (F.year("as_of") - F.year("issue_month")) * 12 + (F.month("as_of") - F.month("issue_month"))
-    return mob.cast("int")
+def _months_between_starts(start: str, end: str) -> F.Column:
+    """Whole calendar months from month ``start`` to month ``end`` (both first days of a month)."""
+    return ((F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))).cast("int")
 
 
 def prepayment_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
@@ -264,34 +275,48 @@ def prepayment_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
         F.trunc("issue_month", "quarter").alias("issue_quarter"),
         F.regexp_extract("term", r"([0-9]+)", 1).try_cast("int").alias("term_months"),
     )
-    placed = reports.join(vintage, "loan_id", "inner").withColumn("months_on_book", months_on_book()).filter(
-        F.col("months_on_book") >= 0
-    )
+    # the feed reduced to one row per loan and report month (its first closing report, if any),
+    # so a loan's rows in the join are bounded by the calendar
     closing = F.col("loan_status").isin(CLOSED_STATUSES)
-    per_loan = placed.groupBy("issue_quarter", "loan_id").agg(
-        F.min(F.when(closing, F.struct(*ORDER, "months_on_book", "loan_status"))).alias("_close"),
-        F.max("months_on_book").alias("max_mob"),
-        F.max("term_months").alias("term_months"),
+    monthly = reports.groupBy("loan_id", month_start("as_of").alias("report_month")).agg(
+        F.min(F.when(closing, F.struct(*ORDER, "loan_status"))).alias("_first_close")
+    )
+    mob = _months_between_starts("issue_month", "report_month")
+    on_book = mob >= 0
+    per_loan = (
+        vintage.join(monthly, "loan_id", "left")
+        .groupBy("loan_id", "issue_quarter", "term_months")
+        .agg(
+            F.min(F.when(on_book & F.col("_first_close").isNotNull(), F.struct(F.col("_first_close"), mob.alias("mob")))).alias(
+                "_close"
+            ),
+            F.max(F.when(on_book, mob)).alias("max_mob"),
+        )
     )
-    closed = per_loan.filter(F.col("_close").isNotNull()).select(
+    prepaid = F.coalesce(
+        F.col("_close._first_close.loan_status").isin(PAID_OFF_STATUSES) & (F.col("_close.mob") < F.col("term_months")),
+        F.lit(False),
+    )
+    # every valid loan with its closing month (if any), reduced to a quarters x months table
+    # that is written once and read by each branch below
+    cells = materialize(
+        per_loan.groupBy("issue_quarter", F.col("_close.mob").alias("close_mob")).agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if(prepaid).alias("_prepaid"), F.max("max_mob").alias("max_mob")
+        ),
+        "prepayment_cells",
+    )
+    sizes = cells.groupBy("issue_quarter").agg(F.sum("_n").alias("loans"), F.max("max_mob").alias("max_mob"))
+    exits = cells.filter(F.col("close_mob").isNotNull()).select(
         "issue_quarter",
-        F.col("_close.months_on_book").alias("months_on_book"),
-        (
-            F.col("_close.loan_status").isin(PAID_OFF_STATUSES)
-            & (F.col("_close.months_on_book") < F.col("term_months"))
-        ).alias("_prepaid"),
-    )
-    exits = closed.groupBy("issue_quarter", "months_on_book").agg(
-        F.count(F.lit(1)).alias("_closed"), F.count_if(F.coalesce(F.col("_prepaid"), F.lit(False))).alias("prepaid")
-    )
-    sizes = vintage.groupBy("issue_quarter").agg(F.count(F.lit(1)).alias("loans"))
-    reach = per_loan.groupBy("issue_quarter").agg(F.max("max_mob").alias("max_mob"))
-    # quarters x months on book: small
-    spine = reach.select("issue_quarter", F.explode(F.sequence(F.lit(0), F.col("max_mob"))).alias("months_on_book"))
+        F.col("close_mob").alias("months_on_book"),
+        F.col("_n").alias("_closed"),
+        F.col("_prepaid").alias("prepaid"),
+    )
+    spine = sizes.select("issue_quarter", F.explode(F.sequence(F.lit(0), F.col("max_mob"))).alias("months_on_book"))
     before = Window.partitionBy("issue_quarter").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, -1)
     curve = (
         spine.join(exits, ["issue_quarter", "months_on_book"], "left")
-        .join(sizes, "issue_quarter", "inner")
+        .join(sizes.select("issue_quarter", "loans"), "issue_quarter", "inner")
         .withColumns(
             {
                 "open_loans": F.col("loans") - F.coalesce(F.sum(F.coalesce(F.col("_closed"), F.lit(0))).over(before), F.lit(0)),

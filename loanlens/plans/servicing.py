@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import CLOSED_STATUSES, KNOWN_STATUSES, PAID_OFF_STATUSES
+from loanlens.functions.columns import BAD_STATUSES, CLOSED_STATUSES, KNOWN_STATUSES, PAID_OFF_STATUSES
 from loanlens.operators import servicing as V
 from loanlens.plans.common import LOANS_CTE_SQL, loans
 from loanlens.sources.store import TableStore
@@ -207,6 +207,39 @@ def cumulative_charge_off_curve(spark: SparkSession, data_dir: str) -> DataFrame
     return V.charge_off_curve(base, _reports(spark, data_dir))
 
 
+CUMULATIVE_CHARGE_OFF_CURVE_SQL = LOANS_CTE_SQL + "," + REPORTS_CTE_SQL.replace("WITH ", "", 1) + f""",
+vintage AS (
+  SELECT id AS loan_id, issue_month, CAST(date_trunc('quarter', issue_month) AS DATE) AS issue_quarter
+  FROM loans_v WHERE is_valid
+),
+placed AS (
+  SELECT * FROM (
+    SELECT v.issue_quarter, r.loan_id, r.loan_status,
+      CAST((year(r.as_of) - year(v.issue_month)) * 12 + (month(r.as_of) - month(v.issue_month)) AS INTEGER) AS mob
+    FROM reports r JOIN vintage v USING (loan_id)
+  ) WHERE mob >= 0
+),
+fails AS (
+  SELECT issue_quarter, fail_mob AS mob, count(*) AS n FROM (
+    SELECT issue_quarter, loan_id, min(mob) AS fail_mob
+    FROM placed WHERE loan_status IN ({", ".join(f"'{s}'" for s in BAD_STATUSES)}) GROUP BY 1, 2
+  ) GROUP BY 1, 2
+),
+sizes AS (SELECT issue_quarter, count(*) AS loans FROM vintage GROUP BY 1),
+reach AS (SELECT issue_quarter, max(mob) AS max_mob FROM placed GROUP BY 1),
+spine AS (SELECT issue_quarter, unnest(range(0, max_mob + 1)) AS mob FROM reach),
+curve AS (
+  SELECT s.issue_quarter, s.mob, z.loans,
+    sum(coalesce(f.n, 0)) OVER (PARTITION BY s.issue_quarter ORDER BY s.mob
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failed
+  FROM spine s JOIN sizes z USING (issue_quarter) LEFT JOIN fails f USING (issue_quarter, mob)
+)
+SELECT issue_quarter, CAST(mob AS INTEGER) AS months_on_book, loans, CAST(failed AS BIGINT) AS failed,
+  failed / CAST(loans AS DOUBLE) AS rate
+FROM curve
+"""
+
+
 def prepayment_speed_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly prepayment speed (SMM and annualised CPR) of each issue quarter by months on book."""
     base = loans(spark, data_dir, ["issue_month", "term", "is_valid"])
