@@ -342,25 +342,33 @@ def calibration(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataF
 
 
 def drift(scores: DataFrame) -> DataFrame:
-    """Monthly score volume, distribution and PSI against the model's previous month."""
+    """Monthly score volume, distribution and PSI against the model's previous month.
+
+    One grouped pass over the scores gives each (model, month) its figures
+    and its band counts as an array; that table (models x months rows) is
+    written once, and the shares and the month-over-month PSI are read from
+    it.
+    """
     rows = scores.filter(F.col("prob").isNotNull()).withColumns(
         {"score_month": F.trunc(F.to_date("scored_at"), "month"), "band": band_of(F.col("prob"))}
     )
-    monthly = rows.groupBy("model_name", "score_month").agg(
-        F.count(F.lit(1)).alias("scores"),
-        F.count_distinct("loan_id").alias("loans"),
-        F.avg("prob").alias("mean_prob"),
-        F.avg(flag(F.col("prob") > F.lit(0.8)).cast("double")).alias("share_above_08"),
+    monthly = materialize(
+        rows.groupBy("model_name", "score_month").agg(
+            F.count(F.lit(1)).alias("scores"),
+            F.count_distinct("loan_id").alias("loans"),
+            F.avg("prob").alias("mean_prob"),
+            F.avg(flag(F.col("prob") > F.lit(0.8)).cast("double")).alias("share_above_08"),
+            F.array(*[F.count_if(F.col("band") == F.lit(b)) for b in range(BANDS)]).alias("_bands"),
+        ),
+        "score_months",
     )
-    per_band = rows.groupBy("model_name", "score_month", "band").agg(F.count(F.lit(1)).alias("n"))
-    # months x bands per model: small
-    spine = monthly.select("model_name", "score_month", "scores", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    shares = spine.join(per_band, ["model_name", "score_month", "band"], "left").select(
+    shares = monthly.select("model_name", "score_month", "scores", F.posexplode("_bands").alias("band", "n")).select(
         "model_name",
         "score_month",
         "band",
-        F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("scores"), F.lit(PSI_FLOOR)).alias("share"),
+        F.greatest(F.col("n") / F.col("scores"), F.lit(PSI_FLOOR)).alias("share"),
     )
+    # one row per model and month: the window holds months, not scores
     prev = monthly.select(
         "model_name",
         "score_month",
@@ -376,4 +384,4 @@ def drift(scores: DataFrame) -> DataFrame:
         .groupBy("model_name", "score_month")
         .agg(F.sum((F.col("share") - F.col("prev_share")) * F.log(F.col("share") / F.col("prev_share"))).alias("psi"))
     )
-    return monthly.join(terms, ["model_name", "score_month"], "left")
+    return monthly.drop("_bands").join(terms, ["model_name", "score_month"], "left")
