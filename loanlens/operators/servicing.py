@@ -166,19 +166,22 @@ def collections(reports: DataFrame) -> DataFrame:
 
 def feed_health(updates: DataFrame) -> DataFrame:
     """Per arrival month: messages, distinct updates, redeliveries, late and out-of-order reports."""
-    messages = updates.groupBy(month_start("received_at").alias("arrival_month")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-    distinct = distinct_messages(updates.select("update_id", "loan_id", "as_of", "received_at"))
+    # copies of a message share all values, so one row per update_id keeps its copy count
+    distinct = updates.groupBy("update_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(F.struct("loan_id", "as_of", "received_at")).alias("_m")
+    ).select("update_id", "_copies", "_m.*")
     late = F.col("received_at") > F.col("as_of") + F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS")
     prior = with_prior_max(
         distinct, "loan_id", month_start("received_at"), F.unix_micros("received_at"), "as_of", "_prior_as_of"
     )
     flagged = prior.withColumns({"_late": late, "_ooo": F.coalesce(F.col("_prior_as_of") > F.col("as_of"), F.lit(False))})
     per = flagged.groupBy(month_start("received_at").alias("arrival_month")).agg(
-        F.count(F.lit(1)).alias("updates"), F.count_if("_late").alias("late"), F.count_if("_ooo").alias("out_of_order")
+        F.sum("_copies").alias("messages"),
+        F.count(F.lit(1)).alias("updates"),
+        F.count_if("_late").alias("late"),
+        F.count_if("_ooo").alias("out_of_order"),
     )
-    return messages.join(per, "arrival_month", "left").select(
+    return per.select(
         "arrival_month",
         "messages",
         "updates",
