@@ -26,7 +26,7 @@ from loanlens.functions.columns import (
     month_start,
     nan_to_null,
 )
-from loanlens.operators.sequences import with_lag, with_prior_max, with_running_sum
+from loanlens.operators.sequences import with_lag, with_prior_max
 from loanlens.sources.store import materialize
 
 ORDER = ["as_of", "received_at", "update_id"]
@@ -98,15 +98,47 @@ def with_previous(reports: DataFrame) -> DataFrame:
     return lagged.withColumnRenamed("prev_loan_status", "prev_status")
 
 
+def _spell_numbers(reports: DataFrame) -> DataFrame:
+    """Reports with ``spell``: the number of status changes up to them in report order, from 1.
+
+    Reports are windowed per (loan, ``as_of``). One table with a row per
+    (loan, ``as_of``) carries each month's first and last status and its
+    count of changes inside the month; a window over that table gives each
+    month the status it follows and the spells begun before it. A loan with an
+    outsized share of the feed is spread over its months, and the feed is
+    windowed once.
+    """
+    w = Window.partitionBy("loan_id", "as_of").orderBy(*ORDER)
+    local = reports.withColumns({"_prev": F.lag("loan_status").over(w), "_pos": F.row_number().over(w)})
+    local = local.withColumn("_change", F.when(F.col("_prev") != F.col("loan_status"), 1).otherwise(0))
+    local = local.withColumn("_changes", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    months = local.groupBy("loan_id", "as_of").agg(
+        F.min(F.struct(*ORDER, "loan_status")).alias("_first"),
+        F.max(F.struct(*ORDER, "loan_status")).alias("_last"),
+        F.sum("_change").alias("_inside"),
+    )
+    # one row per (loan, as_of): a loan's rows here are bounded by its months
+    by_month = Window.partitionBy("loan_id").orderBy("as_of")
+    follows = F.lag(F.col("_last.loan_status")).over(by_month)
+    starts = months.withColumn(
+        "_opens", F.when(follows.isNull() | (follows != F.col("_first.loan_status")), 1).otherwise(0)
+    )
+    carried = starts.select(
+        "loan_id",
+        "as_of",
+        "_opens",
+        F.coalesce(
+            F.sum(F.col("_opens") + F.col("_inside")).over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    joined = local.join(carried, ["loan_id", "as_of"], "inner")
+    spell = F.col("_before") + F.col("_opens") + F.col("_changes")
+    return joined.withColumn("spell", spell.cast("int")).drop("_prev", "_pos", "_change", "_changes", "_opens", "_before")
+
+
 def status_spells(reports: DataFrame) -> DataFrame:
     """One row per unbroken spell of the same status per loan, numbered in report order."""
-    marked = with_previous(reports).withColumn(
-        "_new", F.when(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("loan_status")), 1).otherwise(0)
-    )
-    numbered = with_running_sum(marked, "loan_id", "as_of", ORDER, "_new", "spell").withColumn(
-        "spell", F.col("spell").cast("int")
-    )
-    spells = numbered.groupBy("loan_id", "spell").agg(
+    spells = _spell_numbers(reports).groupBy("loan_id", "spell").agg(
         F.max("loan_status").alias("loan_status"),
         F.min(F.struct(*ORDER)).alias("_first"),
         F.max(F.struct(*ORDER, "total_pymnt")).alias("_last"),

@@ -50,3 +50,41 @@ def test_prepayment_curve(spark):
         2: (4, 1, 0.25),
         3: (2, 0, 0.0),
     }
+
+
+def test_status_spells_match_brute_force(spark):
+    import random
+
+    from loanlens.operators.servicing import status_spells
+
+    rnd = random.Random(11)
+    rows = []
+    uid = 0
+    for loan, n in [(1, 300), (2, 7), (3, 1)]:
+        for _ in range(n):
+            uid += 1
+            m = rnd.randrange(0, 30)
+            rows.append(
+                (uid, loan, _month_end(m), rnd.choice(["Current", "Late (16-30 days)", "Fully Paid"]),
+                 float(uid), _month_end(m) + dt.timedelta(hours=rnd.randrange(0, 500)))
+            )
+    feed = spark.createDataFrame(
+        rows, "update_id long, loan_id long, as_of timestamp, loan_status string, total_pymnt double, received_at timestamp"
+    ).repartition(4)
+    got = sorted(
+        (r.loan_id, r.spell, r.loan_status, r.valid_from, r.valid_to, r.reports, r.last_total_pymnt)
+        for r in status_spells(feed).collect()
+    )
+    want = []
+    for loan in (1, 2, 3):
+        seq = sorted((r for r in rows if r[1] == loan), key=lambda r: (r[2], r[5], r[0]))
+        spells = []
+        for r in seq:
+            if not spells or spells[-1]["status"] != r[3]:
+                spells.append({"status": r[3], "from": r[2], "n": 0})
+            spells[-1]["n"] += 1
+            spells[-1]["paid"] = r[4]
+        for i, sp in enumerate(spells):
+            nxt = spells[i + 1]["from"] if i + 1 < len(spells) else None
+            want.append((loan, i + 1, sp["status"], sp["from"], nxt, sp["n"], sp["paid"]))
+    assert got == sorted(want)
