@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from loanlens.functions.columns import differs, nan_to_null
 from loanlens.operators.ranking import exact_quantiles
+from loanlens.sources.store import materialize
 
 
 def _present(df: DataFrame, c: str) -> F.Column:
@@ -213,7 +214,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFram
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    # bounds: one row per measured column
+    # bounds: one row per measured column, written once since the binning and the spine both read it
+    bounds = materialize(bounds, "histogram_bounds")
 
     def lower(b):
         return F.col("lo") + (b - F.lit(1)).cast("double") * F.col("w")
