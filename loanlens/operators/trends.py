@@ -55,18 +55,17 @@ def category_trend(counts: DataFrame, values: Sequence[str], category: str = "pu
 def growth(volume: DataFrame, periods: int = 12) -> DataFrame:
     """Growth against the row ``periods`` positions earlier and the same month a year earlier."""
     w = Window.orderBy("issue_month")
-    # one row per month: the window holds months, not loans
-    by_rows = volume.withColumn(
-        "growth_rows", F.try_divide(F.col("loans").cast("double"), F.lag("loans", periods).over(w)) - F.lit(1.0)
-    )
-    prior = volume.select(
-        F.add_months("issue_month", 12).alias("issue_month"), F.col("loans").alias("_prior")
-    )
-    return by_rows.join(prior, "issue_month", "left").select(
+    # the month as a number, so a range frame can reach exactly twelve calendar months back
+    month_number = F.year("issue_month") * 12 + F.month("issue_month")
+    year_before = Window.orderBy(month_number).rangeBetween(-12, -12)
+    # one row per month: the windows hold months, not loans
+    return volume.select(
         "issue_month",
         "loans",
-        "growth_rows",
-        (F.try_divide(F.col("loans").cast("double"), F.col("_prior").cast("double")) - F.lit(1.0)).alias(
+        (F.try_divide(F.col("loans").cast("double"), F.lag("loans", periods).over(w)) - F.lit(1.0)).alias(
+            "growth_rows"
+        ),
+        (F.try_divide(F.col("loans").cast("double"), F.sum("loans").over(year_before).cast("double")) - F.lit(1.0)).alias(
             "growth_calendar"
         ),
     )
