@@ -81,7 +81,7 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a fresh folder of the shared workspace and read it back.
 
     This cuts the lineage in one pass over the data. An eager reliable
@@ -90,5 +90,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     target = f"{workspace_root(spark)}/loanlens-scratch/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    df.write.mode("errorifexists").parquet(target, compression=compression)
+    return spark.read.schema(df.schema).parquet(target)
