@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, lengths, mixture, quality, shards, simhash, url_filters
+from loanlens.llm.fuzzy_lines import fuzzy_line_groups
+from loanlens.llm.markov import score_texts
+from loanlens.llm.repeats import remove_repeats
 from loanlens.sources.tables import table_path
 
 URL_RULES = [
@@ -79,3 +82,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences of one length, in training order."""
     return shards.training_order(read(spark, data_dir, "documents"))
+
+
+def fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the corpus with its group of similar lines and whether it stays."""
+    return fuzzy_line_groups(read(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the corpus."""
+    return score_texts(read(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of the rest."""
+    return remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

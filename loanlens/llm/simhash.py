@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
+from loanlens.llm.sharding import deal, whole_shards
 from loanlens.sources.store import materialize
 
 SEED = 42
@@ -104,25 +105,11 @@ def tree_links(shard: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.n
     return pairs // max(n, 1), pairs % max(n, 1)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], radius: int, rows: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """Search whole shards as they stream by, some ``rows`` fingerprints at a time."""
-
-    def links(shard: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        a, b = tree_links(shard, prints.view(np.uint64), radius)
-        return pa.record_batch([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
-
-    shard, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        shard = np.concatenate([shard, batch.column("shard").to_numpy(zero_copy_only=False)])
-        prints = np.concatenate([prints, batch.column("print").to_numpy(zero_copy_only=False)])
-        while len(shard) > rows:
-            cut = np.searchsorted(shard, shard[rows], "left") or np.searchsorted(shard, shard[rows], "right")
-            if cut == len(shard):
-                break  # the last shard may go on in the next batch
-            yield links(shard[:cut], prints[:cut])
-            shard, prints = shard[cut:], prints[cut:]
-    if len(shard):
-        yield links(shard, prints)
+def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    for table in whole_shards(batches, 50_000):
+        prints = table["item"].to_numpy()
+        a, b = tree_links(table["shard"].to_numpy(), prints.view(np.uint64), radius)
+        yield pa.record_batch([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
 
 
 def _block_keys(prints: Column, radius: int, agree: int = 2) -> Column:
@@ -141,26 +128,11 @@ def _block_keys(prints: Column, radius: int, agree: int = 2) -> Column:
 
 
 def near_links(prints: DataFrame, radius: int, tree_size: int = 2048) -> DataFrame:
-    """Links ``(a, b)`` that join all fingerprints ``print`` within ``radius`` bits.
-
-    A shard of more than ``tree_size`` fingerprints is split into parts, and
-    every two parts share a tree of their own: memory stays bounded and every
-    pair still meets.
-    """
-    keyed = prints.select("print", F.explode(_block_keys(F.col("print"), radius)).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    part = F.pmod(F.xxhash64(F.col("print"), F.lit("part")), F.col("parts"))
-    dealt = (
-        keyed.join(sizes, "key")
-        .withColumn("parts", F.ceil(F.col("n") / tree_size))
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select(
-            "print", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("shard")
-        )
-    )
+    """Links ``(a, b)`` that join all fingerprints ``print`` within ``radius`` bits."""
+    keyed = prints.select(F.explode(_block_keys(F.col("print"), radius)).alias("key"), F.col("print").alias("item"))
     return (
-        dealt.repartition("shard")
+        deal(keyed, tree_size)
+        .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_search_shards, radius=radius), "a bigint, b bigint")
     )
