@@ -2,8 +2,8 @@
 
 Every string of the minimum length is filed under the rarest-looking short
 piece inside it, so equal strings are filed alike wherever they stand. Pieces
-seen once cannot belong to a repeat and go. The text around the others is
-dealt into shards by piece. In a shard, suffix intervals are extended backward
+seen once cannot belong to a repeat and go. Of equal fragments around a piece
+one stands for all, and these are dealt into shards by piece. In a shard, suffix intervals are extended backward
 one byte at a time, which finds common prefixes by increasing length and
 stops at the minimum: what is still in one interval is equal.
 """
@@ -12,13 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.sharding import whole_shards
+from loanlens.sources.store import materialize
 
 PIECE = 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -60,27 +65,43 @@ def _file_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             if buffer is None or len(buffer) < length:
                 continue
             keys, starts, sizes = file_strings(np.frombuffer(buffer, np.uint8), length)
+            view = memoryview(buffer)
+            around = zip(starts.tolist(), (starts + sizes + length - 1).tolist())
+            contents = np.fromiter((xxhash.xxh64_intdigest(view[a:b]) for a, b in around), np.uint64, len(starts))
             ids = batch.column("doc_id").take(pa.array(np.full(len(keys), row)))
             yield pa.record_batch(
-                [pa.array(keys), ids, pa.array(starts), pa.array(sizes.astype(np.int32))], ["shard", "doc_id", "start", "size"]
+                [pa.array(keys), pa.array(contents.view(np.int64)), ids, pa.array(starts), pa.array(sizes.astype(np.int32))],
+                ["shard", "content", "doc_id", "start", "size"],
             )
 
 
-def _seen_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of a stream sorted by ``shard`` whose shard has another row; holds back one row at a time."""
-    before, last = None, None
-    for batch in batches:
-        if not batch.num_rows:
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep rows whose piece occurs again, and tell copies from first fragments.
+
+    The stream is sorted by piece, content, document and start. Of fragments
+    with equal content the first stands for all; the others repeat it from end
+    to end (``again``). Pieces that occur once are dropped.
+    """
+    held, done = None, 0  # the last row waits for its successor; the one before it is kept to compare with
+    for batch in chain(batches, [None]):
+        if batch is None and held is None:
+            return
+        table = pa.Table.from_batches([*(held.to_batches() if held else []), *([batch] if batch is not None else [])])
+        n = table.num_rows
+        if batch is not None and n < 2:
+            held = table if n else None
             continue
-        table = pa.Table.from_batches([*([last] if last is not None else []), batch])
-        shard = table["shard"].to_numpy()
+        shard, content, start = (table[c].to_numpy() for c in ("shard", "content", "start"))
         same = shard[1:] == shard[:-1]
-        keep = np.r_[shard[0] == before, same] | np.r_[same, False]
-        yield from table.slice(0, len(shard) - 1).filter(pa.array(keep[:-1])).to_batches()
-        before = shard[-2] if len(shard) > 1 else before
-        last = table.slice(len(shard) - 1).combine_chunks().to_batches()[0]
-    if last is not None and last.column("shard")[0].as_py() == before:
-        yield last
+        copy = np.r_[False, same & (content[1:] == content[:-1])]
+        ids = table["doc_id"].combine_chunks()
+        row_again = np.r_[False, pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False) & (start[1:] == start[:-1])]
+        keep = (np.r_[False, same] | np.r_[same, False]) & ~(copy & row_again)
+        keep[:done] = False
+        if batch is not None:
+            keep[-1] = False
+        yield from table.append_column("again", pa.array(copy)).filter(pa.array(keep)).drop(["content"]).to_batches()
+        held, done = table.slice(n - 2).combine_chunks(), 1
 
 
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,41 +133,19 @@ def equal_prefixes(text: np.ndarray, length: int) -> np.ndarray:
     first = text[order]
     split = np.r_[True, first[1:] != first[:-1]]
     undecided = np.flatnonzero(~split)
+    this, before = next_[undecided], next_[undecided - 1]
     for _ in range(length - 1):
         interval = np.cumsum(split, dtype=np.int32)
-        parted = interval[next_[undecided]] != interval[next_[undecided - 1]]
-        split[undecided[parted]] = True
-        undecided = undecided[~parted]
+        together = interval[this] == interval[before]
+        if not together.all():
+            split[undecided[~together]] = True
+            undecided, this, before = undecided[together], this[together], before[together]
     return np.cumsum(split)[place]
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch], length: int, part: int = 8_000) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated strings, from fragments sorted by shard, text, document and start."""
-
-    def runs(docs: pa.Array, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([docs, pa.array(starts), pa.array(stops)], ["doc_id", "start", "stop"])
-
-    def copies() -> Iterator[pa.RecordBatch]:
-        """Pass on the first of equal fragments; later ones repeat it from end to end."""
-        last, place = None, None
-        for batch in batches:
-            keep, later = np.ones(batch.num_rows, bool), np.zeros(batch.num_rows, bool)
-            shards, ids, starts, texts = (batch.column(c).to_pylist() for c in ("shard", "doc_id", "start", "text"))
-            for row, (now, at) in enumerate(zip(zip(shards, texts), zip(ids, starts))):
-                if now == last:
-                    keep[row], later[row] = False, at != place  # a repeated row is the same document
-                last, place = now, at
-            again = batch.filter(pa.array(later))
-            if again.num_rows:
-                start = again.column("start").to_numpy()
-                size = np.fromiter(map(len, again.column("text").to_pylist()), np.int64, len(start))
-                found.append(runs(again.column("doc_id"), start, start + size))
-            yield batch.filter(pa.array(keep))
-
-    found: list[pa.RecordBatch] = []
-    for table in whole_shards(copies(), part):
-        yield from found
-        found.clear()
+def _find_repeats(batches: Iterator[pa.RecordBatch], length: int, part: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """Ranges of strings that start earlier in another fragment of their shard."""
+    for table in whole_shards(batches, part):
         texts, begin = table["text"].to_pylist(), table["start"].to_numpy()
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         at = np.cumsum(sizes) - sizes
@@ -162,20 +161,41 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int, part: int = 8_
         rank = np.argsort(np.argsort(by_id.dictionary.to_numpy(zero_copy_only=False)))[by_id.indices.to_numpy()]
         order = np.lexsort((start, rank[owner], group))
         repeated = np.zeros(len(order), bool)
-        repeated[order[1:]] = group[order[1:]] == group[order[:-1]]
+        now, before = order[1:], order[:-1]
+        same_place = (rank[owner[now]] == rank[owner[before]]) & (start[now] == start[before])  # a repeated row
+        repeated[now] = (group[now] == group[before]) & ~same_place
         edge = np.diff(np.r_[0, repeated.astype(np.int8), 0])
         new = np.flatnonzero(np.r_[False, owner[1:] != owner[:-1]] & repeated & np.r_[False, repeated[:-1]])
         first = np.union1d(np.flatnonzero(edge == 1), new)
         last = np.union1d(np.flatnonzero(edge == -1), new) - 1
         if len(first):
-            yield runs(ids.take(pa.array(owner[first])), start[first], start[last] + length)
-    yield from found
+            columns = [ids.take(pa.array(owner[first])), pa.array(start[first]), pa.array(start[last] + length)]
+            yield pa.record_batch(columns, ["doc_id", "start", "stop"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    zip_ = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        packed = [zip_(t.as_buffer()) if t.is_valid else None for t in batch.column("text")]
+        yield pa.record_batch([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed text, half the size of what a shuffle would write of it."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        _pack, f"doc_id {kind}, packed binary"
+    )
+
+
+def unpacked(packed: pa.BinaryScalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed.as_py()) if packed.is_valid else b""
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            text, filed = batch.column("text")[row].as_py(), batch.column("filed")[row].values
+            text, filed = unpacked(batch.column("packed")[row]), batch.column("filed")[row].values
             shard, start, size = (filed.field(k).to_numpy() for k in range(3))
             for a in range(0, len(start), 50_000):
                 part = slice(a, a + 50_000)
@@ -195,24 +215,32 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("doc_id is not null")
-    filed = texts.mapInArrow(partial(_file_texts, length=length), f"shard bigint, doc_id {kind}, start bigint, size int")
-    again = filed.repartition("shard").sortWithinPartitions("shard").mapInArrow(_seen_again, filed.schema)
-    per_doc = again.groupBy("doc_id").agg(F.collect_set(F.struct("shard", "start", "size")).alias("filed"))
-    fragments = texts.join(per_doc, "doc_id").mapInArrow(
-        partial(_fragments, length=length), f"shard bigint, doc_id {kind}, start bigint, text binary"
+    place = f"doc_id {kind}, start bigint, size int"
+    filed = (
+        texts.mapInArrow(partial(_file_texts, length=length), f"shard bigint, content bigint, {place}")
+        .repartition("shard")
+        .sortWithinPartitions("shard", "content", "doc_id", "start")
+        .mapInArrow(_sift, f"shard bigint, {place}, again boolean")
     )
-    return (
-        fragments.repartition("shard")
-        .sortWithinPartitions("shard", "text", "doc_id", "start")
+    filed = materialize(filed, "repeated-pieces")
+    copies = filed.filter("again").select("doc_id", "start", (F.col("start") + F.col("size") + length - 1).alias("stop"))
+    per_doc = filed.filter("not again").groupBy("doc_id").agg(F.collect_set(F.struct("shard", "start", "size")).alias("filed"))
+    found = (
+        packed_texts(texts)
+        .join(per_doc, "doc_id")
+        .mapInArrow(partial(_fragments, length=length), f"shard bigint, doc_id {kind}, start bigint, text binary")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
         .mapInArrow(partial(_find_repeats, length=length), f"doc_id {kind}, start bigint, stop bigint")
     )
+    return copies.union(found)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, spans, kept = [], [], []
-        for text, cuts in zip(batch.column("text"), batch.column("cuts")):
-            text, parts, at, n = text.as_py() or b"", [], 0, 0
+        for packed, cuts in zip(batch.column("packed"), batch.column("cuts")):
+            text, parts, at, n = unpacked(packed), [], 0, 0
             if cuts.is_valid:
                 start, stop = (cuts.values.field(k).to_numpy() for k in range(2))
                 order = np.argsort(start, kind="stable")
@@ -247,7 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     cuts = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     return (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+        packed_texts(docs)
         .join(cuts, "doc_id", "left")
         .mapInArrow(_cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )
