@@ -12,7 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
@@ -90,9 +91,31 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
         yield pa.record_batch([pa.array(items[a]), pa.array(items[b])], ["a", "b"])
 
 
-def normalised(line: Column) -> Column:
-    """A line in lower case with single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with a word, in lower case with single spaces, their number and checksum."""
+    for batch in batches:
+        rows, numbers, lines = [], [], []
+        for row, text in enumerate(batch.column("text").to_pylist()):
+            for number, line in enumerate(text.split("\n")):
+                if line := " ".join(line.lower().split()):
+                    rows.append(row)
+                    numbers.append(number)
+                    lines.append(line)
+        items = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
+        ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
+        yield pa.record_batch(
+            [ids, pa.array(numbers, pa.int32()), pa.array(items), pa.array(lines, pa.string())],
+            ["doc_id", "line_no", "item", "line"],
+        )
+
+
+def different_shards(members: DataFrame) -> DataFrame:
+    """One ``shard`` of every set of items: alike lines meet in many bands, but need one comparison."""
+    item = F.col("item")
+    sets = members.groupBy("shard").agg(
+        F.bit_xor(F.xxhash64(item)).alias("mix"), F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n")
+    )
+    return sets.groupBy("mix", "low", "high", "n").agg(F.min("shard").alias("shard")).select("shard")
 
 
 def fuzzy_line_groups(docs: DataFrame, threshold: float = 0.8, shard_size: int = 2000) -> DataFrame:
@@ -109,8 +132,14 @@ def fuzzy_line_groups(docs: DataFrame, threshold: float = 0.8, shard_size: int =
     lines. Repeated rows repeat their lines, and one of them is kept. Other
     columns of ``docs`` are not read.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", normalised(F.col("line"))).filter("line != ''").withColumn("item", F.xxhash64("line"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    lines = materialize(
+        docs.select("doc_id", F.col("text").cast("string").alias("text"))
+        .filter("text is not null")
+        .mapInArrow(_split, f"doc_id {kind}, line_no int, item bigint, line string"),
+        "lines",
+        compression="zstd",
+    )
     keys = (
         lines.select("item", "line")
         .mapInArrow(_signatures, "item bigint, keys array<bigint>")
@@ -119,6 +148,7 @@ def fuzzy_line_groups(docs: DataFrame, threshold: float = 0.8, shard_size: int =
         .select("item", F.explode("keys").alias("key"))
     )
     members = materialize(deal(keys, shard_size), "line-candidates")
+    members = members.join(different_shards(members), "shard", "left_semi")
     texts = lines.join(members.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.min("line").alias("line"))
     links = (
         members.join(texts, "item")
