@@ -46,23 +46,31 @@ def first_model(symbol_counts: np.ndarray, states: int, seed: int) -> Model:
     return Model(np.full(states, 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _steps(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Longest sequence first: order, start positions, and how many sequences reach each step."""
+def _by_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The sequences' symbols step by step, longest sequence first in every step.
+
+    Returns the order of the sequences, the symbols, and how many sequences
+    reach each step. Step ``t`` lies in one piece, and sequence ``k`` has the
+    same place in every step that it reaches.
+    """
     order = np.argsort(-lengths, kind="stable")
     starts = (np.cumsum(lengths) - lengths)[order]
     reach = np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0) + 1), "right")
-    return order, starts, reach
+    step = np.repeat(np.arange(len(reach)), reach)
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(reach) - reach, reach)
+    return order, symbols[starts[place] + step], reach.tolist()
 
 
 def log_likelihood(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Exact log10 probability of each symbol sequence, by the scaled forward recursion."""
-    order, starts, reach = _steps(lengths)
-    total, now = np.zeros(len(lengths)), np.zeros((0, 0))
-    for t, n in enumerate(reach.tolist()):
-        now = (now[:n] @ model.move if t else model.start) * model.emit[symbols[starts[:n] + t]]
-        scale = now.sum(1)
+    order, symbols, reach = _by_step(symbols, lengths)
+    total, now, at, ones = np.zeros(len(lengths)), None, 0, np.ones(len(model.start))
+    for n in reach:
+        now = (model.start if now is None else now[:n] @ model.move) * model.emit[symbols[at : at + n]]
+        scale = now @ ones
         now /= scale[:, None]
         total[:n] += np.log10(scale)
+        at += n
     out = np.zeros(len(lengths))
     out[order] = total
     return out
@@ -70,26 +78,31 @@ def log_likelihood(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np
 
 def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One Baum-Welch pass: expected emissions per symbol, then transitions, then starts, as rows."""
-    states = len(model.start)
-    _, starts, reach = _steps(lengths)
-    forward, scales = np.empty((len(symbols), states)), np.empty(len(symbols))
-    for t, n in enumerate(reach.tolist()):
-        at = starts[:n] + t
-        now = (forward[at - 1] @ model.move if t else model.start) * model.emit[symbols[at]]
-        scales[at] = now.sum(1)
-        forward[at] = now / scales[at, None]
+    states, ones = len(model.start), np.ones(len(model.start))
+    _, symbols, reach = _by_step(symbols, lengths)
+    emit = model.emit[symbols]
+    forward, at = np.empty((len(symbols), states)), 0
+    for t, n in enumerate(reach):
+        now = forward[at : at + n]
+        np.multiply(forward[at - reach[t - 1] :][:n] @ model.move if t else model.start, emit[at : at + n], out=now)
+        scale = (1 / (now @ ones))[:, None]
+        now *= scale
+        emit[at : at + n] *= scale
+        at += n
     moves, back = np.zeros((states, states)), np.ones((0, states))
     for t in range(len(reach) - 1, -1, -1):
         n = reach[t]
-        at = starts[:n] + t
-        back = np.concatenate([back, np.ones((n - len(back), states))])
-        ahead = back * model.emit[symbols[at]] / scales[at, None]
-        forward[at] *= back
+        at -= n
+        if len(back) < n:
+            back = np.concatenate([back, np.ones((n - len(back), states))])
+        ahead = back * emit[at : at + n]
+        forward[at : at + n] *= back
         if t:
-            moves += (forward[at - 1]).T @ ahead
+            moves += forward[at - reach[t - 1] :][:n].T @ ahead
             back = ahead @ model.move.T
-    emitted = np.stack([np.bincount(symbols, forward[:, k], SYMBOLS) for k in range(states)], 1)
-    return np.concatenate([emitted, moves * model.move, forward[starts].sum(0, keepdims=True)])
+    emitted = np.stack([np.bincount(symbols, column, SYMBOLS) for column in np.ascontiguousarray(forward.T)], 1)
+    first = forward[: reach[0]].sum(0, keepdims=True) if reach else np.zeros((1, states))
+    return np.concatenate([emitted, moves * model.move, first])
 
 
 def improved(counts: np.ndarray, prior: np.ndarray) -> Model:
