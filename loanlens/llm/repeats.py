@@ -224,7 +224,10 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     filed = materialize(filed, "repeated-pieces")
     copies = filed.filter("again").select("doc_id", "start", (F.col("start") + F.col("size") + length - 1).alias("stop"))
-    per_doc = filed.filter("not again").groupBy("doc_id").agg(F.collect_set(F.struct("shard", "start", "size")).alias("filed"))
+    firsts = filed.filter("not again")
+    # A piece that stands in equal fragments only has nothing left to compare.
+    differing = firsts.groupBy("shard").count().filter("count > 1")
+    per_doc = firsts.join(differing, "shard", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("shard", "start", "size")).alias("filed"))
     found = (
         packed_texts(texts)
         .join(per_doc, "doc_id")
