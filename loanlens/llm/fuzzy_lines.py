@@ -57,7 +57,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], chars: int = 500_000) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], chars: int = 60_000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = batch.column("line").to_pylist()
         cuts = np.flatnonzero(np.diff(np.cumsum([len(x) for x in lines]) // chars)) + 1
