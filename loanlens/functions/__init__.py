@@ -13,6 +13,7 @@ from loanlens.functions.columns import (
     flag,
     loan_return,
     month_start,
+    utc_month,
     nan_to_null,
     normalise_space,
     parse_month,
@@ -32,6 +33,7 @@ __all__ = [
     "flag",
     "loan_return",
     "month_start",
+    "utc_month",
     "nan_to_null",
     "normalise_space",
     "parse_month",

@@ -99,8 +99,13 @@ def parse_month(c: Column | str) -> Column:
 
 
 def month_start(c: Column | str) -> Column:
-    """First day of the (UTC) month of a date or timestamp."""
-    return F.trunc(F.to_date(_col(c)), "month")
+    """First day of the month of a date."""
+    return F.trunc(_col(c), "month")
+
+
+def utc_month(c: Column | str) -> Column:
+    """First day of the UTC month of a timestamp, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int")), "month")
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -160,7 +160,7 @@ def describe(df: DataFrame, column: str) -> DataFrame:
     # a global aggregate is one row; its values ride along as literals
     m = moments.first()
     return quartiles.select(
-        F.lit(m["count"]).alias("count"),
+        F.lit(m["count"]).cast("bigint").alias("count"),
         F.lit(m["mean"]).cast("double").alias("mean"),
         F.lit(m["stddev"]).cast("double").alias("stddev"),
         F.lit(m["min"]).cast("double").alias("min"),

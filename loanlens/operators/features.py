@@ -176,9 +176,3 @@ def balanced_weights(rows: DataFrame, label: str = "good_loan") -> DataFrame:
     n = F.sum("rows").over(Window.partitionBy())
     # at most two rows
     return counts.withColumn("weight", n.cast("double") / (F.lit(2.0) * F.col("rows").cast("double")))
-
-
-def with_weights(rows: DataFrame, label: str = "good_loan", weight: str = "weight") -> DataFrame:
-    """Attach the balanced class weight of each row (a broadcast of at most two rows)."""
-    w = balanced_weights(rows, label).select(label, F.col("weight").alias(weight))
-    return rows.join(F.broadcast(w), label, "inner")

@@ -1,11 +1,8 @@
 """Checking charged interest rates against the posted rate card.
 
-The card gives one rate per sub-grade and validity period. Instead of a
-range join on sub-grade (only 35 keys, so a shuffle join would put each
-sub-grade's loans in one task), each card period is expanded into the
-months it covers. The loans then join on (sub_grade, issue_month), a key
-that spreads as widely as the loans do. The expanded card has
-sub-grades x months rows; it is broadcast only after its size is checked.
+The card is folded into one row per sub-grade that lists its periods, a table
+of a few dozen rows whatever the number of loans. It is broadcast, and every
+loan looks its period up in the list.
 """
 
 from __future__ import annotations
@@ -13,46 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest expanded card (rows) that is broadcast; bigger cards shuffle-join.
-BROADCAST_CARD_ROWS = 2_000_000
-
 # Rate difference (percentage points) tolerated before a loan is off the card.
 RATE_TOLERANCE = 0.005
 
 
-def card_months(card: DataFrame, last_month: DataFrame) -> DataFrame:
-    """One row per (sub_grade, issue_month) a card period covers, with its rate.
+def with_posted_rate(loans: DataFrame, card: DataFrame) -> DataFrame:
+    """Loans with non-null issue month and sub-grade, with the posted rate (null if none).
 
-    ``last_month`` is a one-row frame holding ``last_month``, the greatest
-    month an open-ended period must reach.
+    Where periods of a sub-grade overlap, the one that began last counts.
     """
-    start = F.when(
-        F.dayofmonth("effective_from") == 1, F.col("effective_from")
-    ).otherwise(F.add_months(F.trunc("effective_from", "month"), 1))
-    # last_month is one global row
-    last = F.lit(last_month.first()["last_month"]).cast("date")
-    end_excl = F.coalesce(F.col("effective_to"), F.date_add(last, 1))
-    stop = F.trunc(F.date_sub(end_excl, 1), "month")
-    spans = card.select(
-        "sub_grade", F.col("int_rate").alias("posted_rate"), start.alias("_start"), stop.alias("_stop")
+    period = F.struct("effective_from", F.col("int_rate").alias("posted_rate"), "effective_to")
+    periods = card.groupBy("sub_grade").agg(F.collect_list(period).alias("_periods"))
+    month = F.col("issue_month")
+    valid = F.filter(
+        "_periods",
+        lambda p: (p["effective_from"] <= month) & (p["effective_to"].isNull() | (month < p["effective_to"])),
     )
-    return spans.filter(F.col("_start") <= F.col("_stop")).select(
-        "sub_grade",
-        F.explode(F.sequence("_start", "_stop", F.expr("INTERVAL 1 MONTH"))).alias("issue_month"),
-        "posted_rate",
+    base = loans.filter(month.isNotNull() & F.col("sub_grade").isNotNull())
+    return (
+        base.join(F.broadcast(periods), "sub_grade", "left")
+        .withColumn("posted_rate", F.array_max(valid)["posted_rate"])
+        .drop("_periods")
     )
 
 
-def with_posted_rate(loans: DataFrame, card: DataFrame) -> DataFrame:
-    """Loans with non-null issue month and sub-grade, with the posted rate (null if none)."""
-    base = loans.filter(F.col("issue_month").isNotNull() & F.col("sub_grade").isNotNull())
-    last = base.agg(F.max("issue_month").alias("last_month"))
-    months = card_months(card, last)
-    size = months.count()
-    right = F.broadcast(months) if size <= BROADCAST_CARD_ROWS else months
-    return base.join(right, ["sub_grade", "issue_month"], "left")
-
-
 def compliance(priced: DataFrame, tolerance: float = RATE_TOLERANCE) -> DataFrame:
     """Loans that break the card: no posted rate, missing rate, or off the card."""
     reason = (

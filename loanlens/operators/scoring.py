@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import flag
+from loanlens.functions.columns import flag, utc_month
 from loanlens.operators.ranking import running_totals
 from loanlens.sources.store import materialize
 
@@ -166,12 +166,12 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame
     tpr = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double"))
     tnr = F.try_divide(F.col("tn").cast("double"), (F.col("tn") + F.col("fp")).cast("double"))
     labels = cells.select(*by, ((tpr + tnr) / F.lit(2.0)).alias("auc_label"))
-    both = F.col("positives") * F.col("negatives")
+    both = F.col("positives").cast("double") * F.col("negatives")
     return area.join(labels, by, "inner").select(
         *by,
         "positives",
         "negatives",
-        F.when(both > 0, F.col("_pairs") / both.cast("double")).alias("auc_score"),
+        F.when(both > 0, F.col("_pairs") / both).alias("auc_score"),
         F.when(both > 0, F.col("auc_label")).alias("auc_label"),
     )
 
@@ -197,8 +197,8 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ("model_name",), bins:
     area = part.groupBy(*by).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_pairs").alias("_pairs")
     )
-    both = F.col("positives") * F.col("negatives")
-    return area.filter(both > 0).select(*by, "positives", "negatives", (F.col("_pairs") / both.cast("double")).alias("auc"))
+    both = F.col("positives").cast("double") * F.col("negatives")
+    return area.filter(both > 0).select(*by, "positives", "negatives", (F.col("_pairs") / both).alias("auc"))
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame:
@@ -350,7 +350,7 @@ def drift(scores: DataFrame) -> DataFrame:
     it.
     """
     rows = scores.filter(F.col("prob").isNotNull()).withColumns(
-        {"score_month": F.trunc(F.to_date("scored_at"), "month"), "band": band_of(F.col("prob"))}
+        {"score_month": utc_month("scored_at"), "band": band_of(F.col("prob"))}
     )
     monthly = materialize(
         rows.groupBy("model_name", "score_month").agg(

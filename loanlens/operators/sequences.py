@@ -48,22 +48,6 @@ def with_lag(
     ).drop("_seq_first", "_seq_carry")
 
 
-def with_running_sum(
-    df: DataFrame, key: str, bucket: str, order: Sequence[str], col: str, name: str
-) -> DataFrame:
-    """Add ``name``: the inclusive running sum of ``col`` per key in ``order`` (same rules as ``with_lag``)."""
-    w = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn(name, F.sum(col).over(w))
-    totals = local.groupBy(key, bucket).agg(F.sum(col).alias("_seq_total"))
-    before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, bucket, F.sum("_seq_total").over(before).alias("_seq_off"))
-    joined = local.join(offsets, [key, bucket], "inner")
-    # like SQL sum: null only while every value so far is null
-    local_sum, off = F.col(name), F.col("_seq_off")
-    total = F.when(local_sum.isNull(), off).when(off.isNull(), local_sum).otherwise(local_sum + off)
-    return joined.withColumn(name, total).drop("_seq_off")
-
-
 def with_prior_max(
     df: DataFrame, key: str, bucket: Column, order: Column, col: str, name: str
 ) -> DataFrame:

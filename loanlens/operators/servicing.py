@@ -24,6 +24,7 @@ from loanlens.functions.columns import (
     PAID_OFF_STATUSES,
     canonical_status,
     month_start,
+    utc_month,
     nan_to_null,
 )
 from loanlens.operators.sequences import with_lag, with_prior_max
@@ -66,8 +67,8 @@ def latest_report(reports: DataFrame) -> DataFrame:
 
 
 def known_at(reports: DataFrame, cutoff: str) -> DataFrame:
-    """Reports known at ``cutoff``: event time and arrival both at or before it."""
-    ts = F.lit(cutoff).cast("timestamp")
+    """Reports known at ``cutoff`` (UTC date and time): event time and arrival both at or before it."""
+    ts = F.lit(f"{cutoff}+00:00").cast("timestamp")
     return reports.filter((F.col("as_of") <= ts) & (F.col("received_at") <= ts))
 
 
@@ -176,7 +177,7 @@ def rebuild_spells(history: DataFrame, reports: DataFrame, arrived: DataFrame) -
 def roll_rates(reports: DataFrame) -> DataFrame:
     """Transitions between consecutive reports per report month, with shares per from-status."""
     moves = with_previous(reports).filter(F.col("prev_status").isNotNull())
-    counts = moves.groupBy(month_start("as_of").alias("report_month"), F.col("prev_status").alias("from_status"), F.col("loan_status").alias("to_status")).agg(
+    counts = moves.groupBy(utc_month("as_of").alias("report_month"), F.col("prev_status").alias("from_status"), F.col("loan_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
     # months x statuses x statuses rows at most
@@ -189,7 +190,7 @@ def collections(reports: DataFrame) -> DataFrame:
     moves = with_previous(reports).withColumn(
         "collected", F.col("total_pymnt") - F.coalesce(F.col("prev_total_pymnt"), F.lit(0.0))
     )
-    return moves.groupBy(month_start("as_of").alias("report_month")).agg(
+    return moves.groupBy(utc_month("as_of").alias("report_month")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_distinct("loan_id").alias("loans"),
         F.sum("collected").alias("collected"),
@@ -204,10 +205,10 @@ def feed_health(updates: DataFrame) -> DataFrame:
     ).select("update_id", "_copies", "_m.*")
     late = F.col("received_at") > F.col("as_of") + F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS")
     prior = with_prior_max(
-        distinct, "loan_id", month_start("received_at"), F.unix_micros("received_at"), "as_of", "_prior_as_of"
+        distinct, "loan_id", utc_month("received_at"), F.unix_micros("received_at"), "as_of", "_prior_as_of"
     )
     flagged = prior.withColumns({"_late": late, "_ooo": F.coalesce(F.col("_prior_as_of") > F.col("as_of"), F.lit(False))})
-    per = flagged.groupBy(month_start("received_at").alias("arrival_month")).agg(
+    per = flagged.groupBy(utc_month("received_at").alias("arrival_month")).agg(
         F.sum("_copies").alias("messages"),
         F.count(F.lit(1)).alias("updates"),
         F.count_if("_late").alias("late"),
@@ -225,7 +226,7 @@ def feed_health(updates: DataFrame) -> DataFrame:
 
 def monthly_panel(reports: DataFrame) -> DataFrame:
     """Dense loan x month panel from first to last report month, carrying the last report forward."""
-    per_month = reports.groupBy("loan_id", month_start("as_of").alias("month")).agg(
+    per_month = reports.groupBy("loan_id", utc_month("as_of").alias("month")).agg(
         F.max(F.struct(*ORDER, "loan_status", "total_pymnt")).alias("_r")
     )
     span = per_month.groupBy("loan_id").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
@@ -250,7 +251,7 @@ def charge_off_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
     )
     # the feed reduced to one row per loan and report month, so a loan's rows in the join are
     # bounded by the calendar
-    monthly = reports.groupBy("loan_id", month_start("as_of").alias("report_month")).agg(
+    monthly = reports.groupBy("loan_id", utc_month("as_of").alias("report_month")).agg(
         F.max(F.col("loan_status").isin(BAD_STATUSES)).alias("_bad")
     )
     mob = _months_between_starts("issue_month", "report_month")
@@ -313,7 +314,7 @@ def prepayment_curve(loans: DataFrame, reports: DataFrame) -> DataFrame:
     # the feed reduced to one row per loan and report month (its first closing report, if any),
     # so a loan's rows in the join are bounded by the calendar
     closing = F.col("loan_status").isin(CLOSED_STATUSES)
-    monthly = reports.groupBy("loan_id", month_start("as_of").alias("report_month")).agg(
+    monthly = reports.groupBy("loan_id", utc_month("as_of").alias("report_month")).agg(
         F.min(F.when(closing, F.struct(*ORDER, "loan_status"))).alias("_first_close")
     )
     mob = _months_between_starts("issue_month", "report_month")

@@ -77,6 +77,7 @@ priced AS (
     ON c.sub_grade = l.sub_grade AND c.effective_from <= l.issue_month
    AND (c.effective_to IS NULL OR l.issue_month < c.effective_to)
   WHERE l.issue_month IS NOT NULL AND l.sub_grade IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY c.effective_from DESC NULLS LAST, c.int_rate DESC) = 1
 )
 """
 

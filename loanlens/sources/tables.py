@@ -1,4 +1,4 @@
-"""Explicit schemas and readers for the four loan-marketplace tables.
+"""Explicit schemas and readers for the loan-marketplace tables.
 
 Every reader passes its schema to Spark, so no job pays for schema inference
 and a drifting extract fails loudly instead of changing types silently.
@@ -8,7 +8,11 @@ that need it (see ``loanlens.functions.columns.nan_to_null``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAN_BOOK_SCHEMA = T.StructType(
@@ -76,16 +80,6 @@ RATE_CARD_SCHEMA = T.StructType(
     ]
 )
 
-# Raw CSV extracts carry the loan_book columns; counts may be written as
-# "3.0", so the CSV reader takes them as doubles and casts afterwards.
-_CSV_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.IntegerType) else f.dataType)
-        for f in LOAN_BOOK_SCHEMA.fields
-    ]
-)
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -115,33 +109,41 @@ def read_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "rate_card", RATE_CARD_SCHEMA)
 
 
-def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headed CSV loan extracts with the loan_book schema.
+def read_loans_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Read headed CSV loan extracts with the loan_book schema, each column by its name.
 
-    Leading spaces are kept (``' 36 months'`` keeps its space), ``n/a`` stays
-    text, and integer counts written as ``3.0`` are read through double.
-    ``multi_line=True`` keeps quoted newlines inside one value, at the cost
-    of one task per file.
+    Every path is read under its own header, so extracts may order their
+    columns differently or carry further ones, which are left out; files of
+    one path share a header. A missing column raises ``ValueError``. Leading
+    spaces are kept (``' 36 months'``), ``n/a`` stays text, and counts written
+    as ``3.0`` become whole numbers. ``multi_line=True`` keeps quoted newlines
+    inside one value, at the cost of one task per file.
     """
-    raw = (
-        spark.read.schema(_CSV_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            raw[f.name].cast(f.dataType).alias(f.name)
-            if isinstance(f.dataType, T.IntegerType)
-            else raw[f.name]
-            for f in LOAN_BOOK_SCHEMA.fields
-        ]
-    )
+    extracts = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        raw = (
+            spark.read.option("header", True)
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "")
+            .csv(path)
+        )
+        missing = [f.name for f in LOAN_BOOK_SCHEMA if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        extracts.append(raw.select(*[_typed(f).alias(f.name) for f in LOAN_BOOK_SCHEMA]))
+    return reduce(DataFrame.union, extracts)
+
+
+def _typed(field: T.StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return text
+    if isinstance(field.dataType, T.DoubleType):
+        return text.try_cast("double")
+    return F.coalesce(text.try_cast(field.dataType), text.try_cast("double").try_cast(field.dataType))
 
 
 def write_loans_csv(df: DataFrame, path: str) -> None:

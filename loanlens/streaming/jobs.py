@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import TROUBLED_STATUSES, canonical_status, month_start, nan_to_null
+from loanlens.functions.columns import TROUBLED_STATUSES, canonical_status, nan_to_null, utc_month
 from loanlens.operators.sequences import with_lag
 from loanlens.operators.servicing import LATE_DAYS
 from loanlens.streaming.feed import StreamWorkspace, is_directory
@@ -60,7 +60,7 @@ def status_counts(stream: DataFrame, ws: StreamWorkspace) -> DataFrame:
     """Distinct loans, reports and late reports per report month and status."""
     s = _canonical(stream).filter(F.col("loan_status").isNotNull()).dropDuplicates(["update_id"])
     late = F.col("received_at") > F.col("as_of") + F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS")
-    keyed = s.withColumns({"report_month": month_start("as_of"), "_late": late})
+    keyed = s.withColumns({"report_month": utc_month("as_of"), "_late": late})
     agg = keyed.groupBy("report_month", "loan_status", "loan_id").agg(
         F.count(F.lit(1)).alias("reports"), F.count_if("_late").alias("late_reports")
     )
@@ -79,7 +79,7 @@ def status_counts(stream: DataFrame, ws: StreamWorkspace) -> DataFrame:
 
 def active_loans(stream: DataFrame, ws: StreamWorkspace, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact distinct reports and a sketch estimate of distinct loans per report month."""
-    s = stream.dropDuplicates(["update_id"]).withColumn("report_month", month_start("as_of"))
+    s = stream.dropDuplicates(["update_id"]).withColumn("report_month", utc_month("as_of"))
     agg = s.groupBy("report_month").agg(
         F.count(F.lit(1)).alias("reports"), F.hll_sketch_agg("loan_id", lg_k).alias("sketch")
     )
