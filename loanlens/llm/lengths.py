@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.tokens import encode, ranks_path
+from loanlens.sources.store import materialize
 
 
 def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -24,7 +25,7 @@ def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
 
 
 def length_histogram(docs: DataFrame, tokenizer: str | None = None, block: int = 4096) -> DataFrame:
-    """One row per encoded length that occurs in ``docs``, shortest first by value.
+    """One row per encoded length that occurs in ``docs``.
 
     ``n_tokens`` and ``n_docs``; then over documents at least that long,
     ``docs_from`` and ``tokens_from``; then ``truncated_tokens``, the corpus
@@ -38,7 +39,8 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None, block: int =
     lengths = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
         partial(_count, path=tokenizer or ranks_path()), "n_tokens bigint"
     )
-    return summed_lengths(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), block)
+    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    return summed_lengths(materialize(counts, "length-counts"), block)
 
 
 def summed_lengths(counts: DataFrame, block: int = 4096) -> DataFrame:
