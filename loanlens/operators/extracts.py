@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import nan_to_null
-from loanlens.operators.loans import latest_rows, type_loans
 
 
 def listings(book: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -70,25 +69,23 @@ def relisted_changes(book: DataFrame) -> DataFrame:
     )
 
 
-def upsert_extract(table: DataFrame | None, file_rows: DataFrame) -> DataFrame:
-    """Merge raw rows of one extract file into the typed loans table.
+def apply_listings(table: DataFrame | None, listed: DataFrame) -> DataFrame:
+    """Merge typed extract rows into the loans table by id.
 
     A row replaces the stored row of its id when its file sorts equal or
     later; rows of an earlier file are ignored. Merging the same file again,
-    or files in another order, gives the same table.
+    or files in another order, gives the same table. What a servicing report
+    said of a loan (``status_as_of`` is set) outlives a newer listing.
     """
-    incoming = type_loans(latest_rows(file_rows))
-    if table is None:
-        return incoming
-    return upsert_extract_rows(table, incoming)
-
-
-def upsert_extract_rows(table: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Apply already typed rows to the loans table, keeping the latest file per id."""
-    if table is None:
-        table = incoming
-    columns = table.columns
-    both = table.unionByName(incoming.select(*columns))
-    cols = [c for c in columns if c not in ("id", "source_file")]
-    picked = both.groupBy("id").agg(F.max(F.struct("source_file", *cols)).alias("_row"))
-    return picked.select("id", "_row.source_file", *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*columns)
+    both = listed.withColumn("_turn", F.lit(1))
+    if table is not None:
+        both = table.withColumn("_turn", F.lit(0)).unionByName(both, allowMissingColumns=True)
+    columns = [c for c in both.columns if c != "_turn"]
+    aggs = [F.max(F.struct("source_file", "_turn", *[c for c in columns if c not in ("id", "source_file")])).alias("_row")]
+    values = {c: F.col(f"_row.{c}") for c in columns if c != "id"}
+    if "status_as_of" in columns:
+        reported = ["status_as_of", "loan_status", "total_pymnt", "last_pymnt_month"]
+        aggs.append(F.max(F.when(F.col("status_as_of").isNotNull(), F.struct(*reported))).alias("_report"))
+        known = F.col("_report").isNotNull()
+        values |= {c: F.when(known, F.col(f"_report.{c}")).otherwise(values[c]) for c in reported}
+    return both.groupBy("id").agg(*aggs).select("id", *[v.alias(c) for c, v in values.items()])

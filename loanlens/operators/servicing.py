@@ -73,7 +73,11 @@ def known_at(reports: DataFrame, cutoff: str) -> DataFrame:
 
 
 def upsert_status(loans: DataFrame, reports: DataFrame) -> DataFrame:
-    """Loans with the status, payments and last payment month of their latest report."""
+    """Loans with the status, payments and last payment month of their latest report.
+
+    All other columns stay. ``status_as_of`` says which report a loan's status
+    comes from (null: the extract); a report older than that changes nothing.
+    """
     latest = latest_report(reports).select(
         F.col("loan_id").alias("id"),
         F.col("loan_status").alias("_status"),
@@ -81,16 +85,14 @@ def upsert_status(loans: DataFrame, reports: DataFrame) -> DataFrame:
         month_start("last_pymnt_d").alias("_last_month"),
         F.col("as_of").alias("_as_of"),
     )
-    joined = loans.join(latest, "id", "left")
-    has = F.col("_as_of").isNotNull()
-    return joined.select(
-        "id",
-        F.when(has, F.col("_status")).otherwise(F.col("loan_status")).alias("loan_status"),
-        F.when(has, F.col("_paid")).otherwise(F.col("total_pymnt")).alias("total_pymnt"),
-        F.when(has, F.col("_last_month")).otherwise(F.col("last_pymnt_month")).alias("last_pymnt_month"),
-        F.col("_as_of").alias("status_as_of"),
-        F.when(has, F.lit("report")).otherwise(F.lit("extract")).alias("source"),
+    if "status_as_of" not in loans.columns:
+        loans = loans.withColumn("status_as_of", F.lit(None).cast("timestamp"))
+    newer = F.col("_as_of") >= F.coalesce("status_as_of", "_as_of")
+    taken = {"loan_status": "_status", "total_pymnt": "_paid", "last_pymnt_month": "_last_month", "status_as_of": "_as_of"}
+    merged = loans.join(latest, "id", "left").withColumns(
+        {column: F.when(newer, F.col(new)).otherwise(F.col(column)) for column, new in taken.items()}
     )
+    return merged.drop(*taken.values())
 
 
 def with_previous(reports: DataFrame) -> DataFrame:
@@ -166,9 +168,15 @@ def status_spells(reports: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_spells(history: DataFrame, reports: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Rebuild the spells of the loans that ``arrived`` reports touch; keep the others as stored."""
-    touched = arrived.select("loan_id").distinct()
+def loans_with_new_reports(history: DataFrame, reports: DataFrame) -> DataFrame:
+    """Ids of the loans that have other than the number of reports in their stored spells."""
+    stored = history.groupBy("loan_id").agg(F.sum("reports").alias("_stored"))
+    counted = reports.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(F.count(F.lit(1)).alias("_now"))
+    return counted.join(stored, "loan_id", "left").filter(~F.col("_now").eqNullSafe(F.col("_stored"))).select("loan_id")
+
+
+def rebuild_spells(history: DataFrame, reports: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rebuild the spells of the ``touched`` loans; keep the others as stored."""
     kept = history.join(touched, "loan_id", "left_anti")
     redone = status_spells(reports.join(touched, "loan_id", "left_semi"))
     return kept.unionByName(redone)

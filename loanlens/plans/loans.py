@@ -3,31 +3,49 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import extracts as X
-from loanlens.operators.loans import LOAN_COLUMNS, current_loans, quarantine, raw_columns_for
-from loanlens.plans.common import LOANS_CTE_SQL
-from loanlens.sources.store import TableStore
-from loanlens.sources.tables import read_loan_book
+from loanlens.operators.loans import (
+    LOAN_COLUMNS,
+    current_loans,
+    latest_rows,
+    quarantine,
+    raw_columns_for,
+    type_loans,
+)
+from loanlens.plans.common import LOANS_CTE_SQL, loans_table, pending_changes
+from loanlens.sources.store import TableStore, materialize
+from loanlens.sources.tables import read_loan_book, read_loans_csv
+
 
+# Columns of the stored loans table: the typed ones and the raw text that reports and the quarantine show.
+STORED_COLUMNS = [*LOAN_COLUMNS, "issue_d", "emp_title"]
 
-def ingest_loan_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+
+def ingest_loan_extracts(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, csv: str | Sequence[str] | None = None
+) -> DataFrame:
     """Type and validate every loan, keep its current row, write loans and quarantine.
 
-    The extract rows are read with an explicit schema. The typed loans table
-    (invalid loans included, flagged by ``is_valid``) and the quarantine
-    table of broken rules are written next to each other in the store; the
-    job returns the loans table as written. The result depends only on the
-    input rows, so a re-run writes the same table.
+    The extract rows are the ``loan_book`` of ``data_dir`` or, where given, the
+    headed CSV files of ``csv``. The typed loans table (invalid loans included,
+    flagged by ``is_valid``) and the quarantine table of broken rules are
+    written next to each other in the store; the job returns the loans table as
+    written. The result depends only on the input rows, so a re-run writes the
+    same table.
     """
-    store = store or TableStore(spark)
-    loans = current_loans(read_loan_book(spark, data_dir), LOAN_COLUMNS + ["issue_d"])
+    book = read_loans_csv(spark, csv) if csv else read_loan_book(spark, data_dir)
+    return _write_loans(store or TableStore(spark), current_loans(book, STORED_COLUMNS)).select(*LOAN_COLUMNS)
+
+
+def _write_loans(store: TableStore, loans: DataFrame) -> DataFrame:
     written = store.write(loans, "loans")
     store.write(quarantine(written), "loan_quarantine")
-    return written.select(*LOAN_COLUMNS)
+    return written
 
 
 INGEST_LOAN_EXTRACTS_SQL = LOANS_CTE_SQL + """
@@ -96,58 +114,51 @@ WHERE f.files >= 2
 """
 
 
-def merge_extract_file(spark: SparkSession, data_dir: str, source_file: str, store: TableStore) -> None:
-    """Upsert one extract file into the store's loans table (merge on read).
+def merge_extract_file(file_rows: DataFrame, store: TableStore, compact_every: int = 16) -> None:
+    """Upsert the raw rows of one extract file into the store's loans table.
 
-    The file's rows are typed, validated and appended as one small part of
-    the ``loans_changes`` table; its invalid loans are appended to the
-    quarantine. Nothing already written is rewritten, so a merge costs the
-    size of the file, not of the table. ``loans_table`` resolves the
-    upsert rule when the table is read.
+    The rows are typed, validated and written as one small list of pending
+    changes, so a merge costs the size of the file, not of the table;
+    ``loans_table`` applies them when the table is read. After
+    ``compact_every`` merges the table and its quarantine are written anew.
+    The quarantine follows from the merged table: a file merged twice leaves
+    it as it was.
     """
-    raw = raw_columns_for(LOAN_COLUMNS + ["issue_d"])
-    file_rows = read_loan_book(spark, data_dir).select(*raw).filter(F.col("source_file") == F.lit(source_file))
-    typed = X.upsert_extract(None, file_rows)
-    store.append(typed, "loans_changes")
-    store.append(quarantine(typed.filter(~F.col("is_valid"))), "loan_quarantine")
+    listed = type_loans(latest_rows(file_rows.select(*raw_columns_for(STORED_COLUMNS))))
+    pending = pending_changes(store)
+    store.write(listed, pending)
+    if len(store.versions(pending)) >= compact_every:
+        compact_loans(store)
 
 
-def loans_table(store: TableStore, compact_every: int = 16) -> DataFrame:
-    """The merged loans table: the compacted snapshot with the pending changes applied.
+def compact_loans(store: TableStore) -> DataFrame:
+    """Write the merged loans table and its quarantine as new versions."""
+    return _write_loans(store, loans_table(store))
 
-    After ``compact_every`` pending parts the merged table is written as a
-    new snapshot, which bounds both the read fan-in and the lineage.
-    """
-    snapshot = store.read("loans") if store.has("loans") else None
-    changes = store.read("loans_changes") if store.parts("loans_changes") else None
-    if changes is None:
-        return snapshot
-    merged = X.upsert_extract_rows(snapshot, changes)
-    if store.parts("loans_changes") >= compact_every:
-        merged = store.write(merged, "loans")
-        store.start_parts("loans_changes")
-    return merged
-
-
-def _arrival_order(files: list[str]) -> list[str]:
+
+def _arrival_order(files: list[str | None]) -> list[str | None]:
     """A fixed shuffled arrival order, with every third file delivered twice."""
-    order = sorted(files, key=lambda f: hashlib.sha256(f.encode()).hexdigest())
+    order = sorted(files, key=lambda f: hashlib.sha256((f or "").encode()).hexdigest())
     return order + order[::3]
 
 
 def incremental_extract_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge every extract file one at a time, in shuffled order with repeats.
 
-    The file names (one small row per file) are the only thing brought to
-    the driver. The merged table equals a full load of all files.
+    The raw rows are written once with a folder per file, so each merge reads
+    its own file only. The file names (one small row per file) are the only
+    thing brought to the driver. The merged table equals a full load of all
+    files.
     """
     store = store or TableStore(spark)
-    files = [r.source_file for r in read_loan_book(spark, data_dir).select("source_file").distinct().collect()]
-    for i, name in enumerate(_arrival_order(files), start=1):
-        merge_extract_file(spark, data_dir, name, store)
-        if i % 16 == 0:
-            loans_table(store, compact_every=16)
-    return loans_table(store, compact_every=1).select(
+    book = read_loan_book(spark, data_dir).select(*raw_columns_for(STORED_COLUMNS))
+    keyed = book.withColumn("file_key", F.xxhash64("source_file"))
+    by_file = materialize(keyed.hint("rebalance", "file_key"), "extract-files", partition_by="file_key")
+    files = [r.source_file for r in by_file.select("source_file").distinct().collect()]
+    for name in _arrival_order(files):
+        of_file = (F.col("file_key") == F.xxhash64(F.lit(name))) & F.col("source_file").eqNullSafe(F.lit(name))
+        merge_extract_file(by_file.filter(of_file), store)
+    return compact_loans(store).select(
         "id", "source_file", "loan_status", "total_pymnt", "last_pymnt_month", "is_valid"
     )
 

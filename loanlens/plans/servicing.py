@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import BAD_STATUSES, CLOSED_STATUSES, KNOWN_STATUSES, PAID_OFF_STATUSES
 from loanlens.operators import servicing as V
-from loanlens.plans.common import LOANS_CTE_SQL, loans
-from loanlens.sources.store import TableStore
-from loanlens.sources.tables import read_loan_updates
+from loanlens.operators.loans import current_loans
+from loanlens.plans.common import LOANS_CTE_SQL, loans, loans_table
+from loanlens.plans.loans import STORED_COLUMNS
+from loanlens.sources.store import TableStore, materialize
+from loanlens.sources.tables import read_loan_book, read_loan_updates
 
 # Point in time of the as-of view, unless the caller gives another.
 DEFAULT_CUTOFF = "2019-01-01 00:00:00"
@@ -52,13 +54,20 @@ ordered AS (
 def loan_status_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge the servicing reports into the loans table: latest status, payments, payment month.
 
-    The merged table is written to the store as a new version of ``loans``;
-    applying the same reports again yields the same table.
+    The store's loans table, or the loans of ``data_dir`` where it has none
+    yet, is written with all its columns as a new version; applying the same
+    reports again yields the same table. Returns each loan's status and where
+    it comes from.
     """
     store = store or TableStore(spark)
-    base = loans(spark, data_dir, ["loan_status", "total_pymnt", "last_pymnt_month"])
-    merged = V.upsert_status(base, _reports(spark, data_dir))
-    return store.write(merged, "loans")
+    base = loans_table(store)
+    if base is None:
+        base = current_loans(read_loan_book(spark, data_dir), STORED_COLUMNS)
+    merged = store.write(V.upsert_status(base, _reports(spark, data_dir)), "loans")
+    source = F.when(F.col("status_as_of").isNotNull(), "report").otherwise("extract")
+    return merged.select(
+        "id", "loan_status", "total_pymnt", "last_pymnt_month", "status_as_of", source.alias("source")
+    )
 
 
 LOAN_STATUS_UPSERT_SQL = LOANS_CTE_SQL + "," + REPORTS_CTE_SQL.replace("WITH ", "", 1) + """
@@ -73,20 +82,31 @@ FROM loans_v l LEFT JOIN (SELECT * FROM ordered WHERE _last = 1) r ON r.loan_id
 """
 
 
-def loan_status_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Spells of unchanged servicing status per loan, written as the history table.
+def loan_status_history(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, loans_per_folder: int = 1_000_000
+) -> DataFrame:
+    """Spells of unchanged servicing status per loan, kept as the history table.
 
-    The table is first built from the reports that arrived by the cut-off,
-    then rebuilt for the loans that later reports touch: other loans keep
-    their stored rows.
+    The first run builds the whole table, in folders of ``loans_per_folder``
+    consecutive loan ids. Later runs rebuild the loans that have got new
+    reports and write their folders only; all other files stay as they are.
     """
     store = store or TableStore(spark)
     reports = _reports(spark, data_dir)
-    cut = F.lit(DEFAULT_CUTOFF).cast("timestamp")
-    early = reports.filter(F.col("received_at") <= cut)
-    late = reports.filter(F.col("received_at") > cut)
-    history = store.write(V.status_spells(early), "status_history")
-    return store.write(V.rebuild_spells(history, reports, late), "status_history")
+    block = F.floor(F.col("loan_id") / loans_per_folder)
+    if store.versions("status_history"):
+        history = store.read_partitions("status_history")
+        touched = materialize(V.loans_with_new_reports(history, reports), "touched-loans")
+        # one number per folder of the table
+        blocks = [r.block for r in touched.select(block.alias("block")).distinct().collect()]
+        stored = history.filter(F.col("loan_block").isin(blocks)).drop("loan_block")
+        spells = V.rebuild_spells(stored, reports, touched) if blocks else None
+    else:
+        spells = V.status_spells(reports)
+    if spells is not None:
+        keyed = spells.withColumn("loan_block", block).hint("rebalance", "loan_block")
+        store.write(keyed, "status_history", partition_by="loan_block")
+    return store.read_partitions("status_history").drop("loan_block")
 
 
 LOAN_STATUS_HISTORY_SQL = REPORTS_CTE_SQL + """,

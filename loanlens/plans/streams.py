@@ -26,7 +26,7 @@ def loan_status_stream(spark: SparkSession, data_dir: str, workspace: StreamWork
     """
     ws = _ws(spark, "loan_status_stream", workspace)
     state = J.latest_status(update_stream(spark, data_dir), ws)
-    return TableStore(spark, root=ws.root).write(state, "loan_status_state")
+    return TableStore(spark, f"{ws.root}/tables").write(state, "loan_status_state")
 
 
 def status_count_stream(spark: SparkSession, data_dir: str, workspace: StreamWorkspace | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
 """A small versioned Parquet table store in the cluster's shared folder.
 
-Jobs that must *write* a table (the typed loans table, its quarantine, the
-vintage and feature tables, streaming state) write it here. The root is the
-shared folder named by ``spark.checkpoint.dir`` (or an explicit root). Each
-store instance owns one fresh run folder below it, and every write goes to a
-new version folder, so no existing file is ever replaced or removed. Reading
-a table gives its latest version. Written tables also cut long lineages: a
+Jobs that must *write* a table (the typed loans table, the status history, the
+vintage and feature tables) write it here. Every write goes to a new version
+folder, so no existing file is ever replaced or removed, and a table's versions
+are found by listing its folder: a later session that opens the same path sees
+the same tables. A version counts once Spark has marked its write as complete;
+one that broke off is passed over. Written tables also cut long lineages: a
 lost executor recomputes from the written files, not from the raw extracts.
 """
 
@@ -29,59 +29,63 @@ def workspace_root(spark: SparkSession) -> str:
 
 
 class TableStore:
-    """Versioned Parquet tables under ``<root>/loanlens-<run id>/``."""
+    """Versioned Parquet tables under ``path``; without one, a fresh folder of the shared workspace."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        base = (root or workspace_root(spark)).rstrip("/")
-        self.run_id = run_id or uuid.uuid4().hex[:12]
-        self.root = f"{base}/loanlens-{self.run_id}"
-        self._versions: dict[str, int] = {}
-        self._parts: dict[str, list[str]] = {}
-        self._seq = 0
-
-    def path(self, name: str, version: int | None = None) -> str:
-        v = self._versions.get(name, 0) if version is None else version
-        return f"{self.root}/{name}/v{v:05d}"
-
-    def has(self, name: str) -> bool:
-        return name in self._versions or name in self._parts
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of table ``name`` and read it back."""
-        version = self._versions.get(name, 0) + 1
-        target = self.path(name, version)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        self._versions[name] = version
-        return self.read(name)
-
-    def append(self, df: DataFrame, name: str) -> None:
-        """Add ``df`` as a new part of the append-only table ``name``."""
-        parts = self._parts.setdefault(name, [])
-        self._seq += 1
-        target = f"{self.root}/{name}/part{self._seq:05d}"
-        df.write.mode("errorifexists").parquet(target)
-        parts.append(target)
-
-    def parts(self, name: str) -> int:
-        return len(self._parts.get(name, []))
-
-    def start_parts(self, name: str) -> None:
-        """Begin a new run of parts; earlier parts stay on disk but are no longer read."""
-        self._parts.pop(name, None)
+        self.root = (path or f"{workspace_root(spark)}/loanlens-{uuid.uuid4().hex[:12]}").rstrip("/")
 
-    def read(self, name: str) -> DataFrame:
-        if name in self._parts:
-            return self.spark.read.parquet(*self._parts[name])
-        if name not in self._versions:
-            raise KeyError(f"table {name!r} has not been written in this store")
-        return self.spark.read.parquet(self.path(name))
+    def _list(self, folder: str) -> list[str]:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
+
+    def _folder(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/version={version}"
+
+    def _started(self, name: str) -> list[int]:
+        return sorted(int(f.split("=")[1]) for f in self._list(f"{self.root}/{name}") if f.startswith("version="))
 
+    def versions(self, name: str) -> list[int]:
+        """Completed versions of table ``name``, oldest first."""
+        return [v for v in self._started(name) if "_SUCCESS" in self._list(self._folder(name, v))]
 
-def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the next version of table ``name`` and return that version as written."""
+        target = self._folder(name, max(self._started(name), default=0) + 1)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+        return self.spark.read.parquet(target)
+
+    def read(self, name: str) -> DataFrame:
+        """The latest version of table ``name``."""
+        return self.spark.read.parquet(self._folder(name, self._known(name)[-1]))
+
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of all versions together, for a table that only grows."""
+        return self.spark.read.parquet(*[self._folder(name, v) for v in self._known(name)])
+
+    def read_partitions(self, name: str) -> DataFrame:
+        """Each partition folder from the latest version that wrote it.
+
+        A later version may thus hold the changed partitions alone.
+        """
+        newest = {}
+        for version in self._known(name):
+            folder = self._folder(name, version)
+            newest |= {part: f"{folder}/{part}" for part in self._list(folder) if "=" in part}
+        if not newest:
+            return self.read(name)
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*newest.values()).drop("version")
+
+    def _known(self, name: str) -> list[int]:
+        versions = self.versions(name)
+        if not versions:
+            raise KeyError(f"table {name!r} has not been written in {self.root}")
+        return versions
+
+
+def materialize(df: DataFrame, name: str, compression: str = "snappy", partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once to a fresh folder of the shared workspace and read it back.
 
     This cuts the lineage in one pass over the data. An eager reliable
@@ -90,5 +94,5 @@ def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFr
     """
     spark = df.sparkSession
     target = f"{workspace_root(spark)}/loanlens-scratch/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(target, compression=compression)
+    df.write.mode("errorifexists").parquet(target, partitionBy=partition_by, compression=compression)
     return spark.read.schema(df.schema).parquet(target)

@@ -114,7 +114,8 @@ def read_loans_csv(spark: SparkSession, paths: str | Sequence[str], multi_line:
 
     Every path is read under its own header, so extracts may order their
     columns differently or carry further ones, which are left out; files of
-    one path share a header. A missing column raises ``ValueError``. Leading
+    one path share a header. A missing column raises ``ValueError``, but for
+    ``source_file``, which is then the file's name. Leading
     spaces are kept (``' 36 months'``), ``n/a`` stays text, and counts written
     as ``3.0`` become whole numbers. ``multi_line=True`` keeps quoted newlines
     inside one value, at the cost of one task per file.
@@ -130,6 +131,8 @@ def read_loans_csv(spark: SparkSession, paths: str | Sequence[str], multi_line:
             .option("nullValue", "")
             .csv(path)
         )
+        if "source_file" not in raw.columns:
+            raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
         missing = [f.name for f in LOAN_BOOK_SCHEMA if f.name not in raw.columns]
         if missing:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

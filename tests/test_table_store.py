@@ -1,0 +1,131 @@
+"""The table store across sessions, and the jobs that merge into stored tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from loanlens.plans import loans, servicing, trends
+from loanlens.plans.common import STORE_SETTING, loans_table
+from loanlens.sources.store import TableStore
+from loanlens.sources.tables import LOAN_BOOK_SCHEMA, LOAN_UPDATES_SCHEMA, write_loans_csv
+
+
+def _book(spark, *rows):
+    base = {"funded_amnt": 1000.0, "int_rate": 10.0, "issue_d": "Jan-2012", "term": " 36 months", "purpose": "car"}
+    return spark.createDataFrame([tuple((base | r).get(f.name) for f in LOAN_BOOK_SCHEMA) for r in rows], LOAN_BOOK_SCHEMA)
+
+
+def _report(update_id, loan_id, month, status, paid):
+    at = dt.datetime(2015, month, 1)
+    return (update_id, loan_id, at, status, paid, at.date(), at + dt.timedelta(days=2))
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    def write(name, loan_rows=(), reports=()):
+        target = str(tmp_path / name)
+        _book(spark, *loan_rows).write.parquet(f"{target}/loan_book.parquet")
+        spark.createDataFrame(list(reports), LOAN_UPDATES_SCHEMA).write.parquet(f"{target}/loan_updates.parquet")
+        return target
+
+    return write
+
+
+LOANS = [
+    {"id": 1, "source_file": "a.csv", "loan_status": "Current", "total_pymnt": 5.0, "grade": "A"},
+    {"id": 2, "source_file": "a.csv", "loan_status": "Current", "total_pymnt": 6.0, "grade": "B"},
+    {"id": 2, "source_file": "b.csv", "loan_status": "Fully Paid", "total_pymnt": 9.0, "grade": "B"},
+    {"id": 3, "source_file": "b.csv", "loan_status": "Current", "funded_amnt": -1.0, "grade": "C"},
+]
+
+
+def test_a_second_session_finds_the_tables_and_writes_the_next_version(spark, tmp_path):
+    first = TableStore(spark, str(tmp_path / "store"))
+    first.write(spark.range(3), "numbers")
+    second = TableStore(spark.newSession(), str(tmp_path / "store"))
+    assert second.read("numbers").count() == 3
+    second.write(spark.range(5), "numbers")
+    assert first.versions("numbers") == [1, 2] and first.read("numbers").count() == 5
+    os.makedirs(tmp_path / "store" / "numbers" / "version=3")  # a write that broke off
+    assert first.read("numbers").count() == 5
+    first.write(spark.range(7), "numbers")
+    assert second.versions("numbers") == [1, 2, 4]
+    with pytest.raises(KeyError):
+        second.read("letters")
+
+
+def test_reports_read_the_stored_loans(spark, tmp_path, folder):
+    data_dir = folder("data", LOANS)
+    loans.ingest_loan_extracts(spark, data_dir, TableStore(spark, str(tmp_path / "store")))
+    session = spark.newSession()
+    session.conf.set(STORE_SETTING, str(tmp_path / "store"))
+    report = trends.monthly_mean_funded(session, str(tmp_path / "absent"))
+    assert not any("loan_book" in f for f in report.inputFiles())
+    want = trends.monthly_mean_funded(spark, data_dir).collect()
+    assert [tuple(r) for r in report.collect()] == [tuple(r) for r in want]
+
+
+def test_status_upsert_keeps_every_column_and_applies_once(spark, tmp_path, folder):
+    store = TableStore(spark, str(tmp_path / "store"))
+    data_dir = folder("data", LOANS, [_report(1, 1, 3, "Fully Paid", 50.0), _report(1, 1, 3, "Fully Paid", 50.0)])
+    loans.ingest_loan_extracts(spark, data_dir, store)
+    before = store.read("loans")
+    got = {r.id: (r.loan_status, r.total_pymnt, r.source) for r in servicing.loan_status_upsert(spark, data_dir, store).collect()}
+    assert got == {1: ("Fully Paid", 50.0, "report"), 2: ("Fully Paid", 9.0, "extract"), 3: ("Current", None, "extract")}
+    merged = store.read("loans")
+    assert set(merged.columns) == {*before.columns, "status_as_of"}
+    assert {r.id: r.grade for r in merged.collect()} == {1: "A", 2: "B", 3: "C"}
+    servicing.loan_status_upsert(spark, data_dir, store)
+    assert sorted(store.read("loans").collect()) == sorted(merged.collect())
+    older = folder("older", LOANS, [_report(9, 1, 2, "Current", 20.0)])
+    servicing.loan_status_upsert(spark, older, store)
+    assert {r.id: r.loan_status for r in store.read("loans").collect()}[1] == "Fully Paid"
+
+
+def test_merging_a_file_again_changes_neither_loans_nor_quarantine(spark, tmp_path, folder):
+    store = TableStore(spark, str(tmp_path / "store"))
+    data_dir = folder("data", LOANS, [_report(1, 1, 3, "Fully Paid", 50.0)])
+    book = _book(spark, *LOANS)
+    for name in ("b.csv", "a.csv", "b.csv"):
+        loans.merge_extract_file(book.filter(F.col("source_file") == name), store)
+    merged = loans.compact_loans(store)
+    assert {r.id: (r.source_file, r.loan_status) for r in merged.collect()} == {
+        1: ("a.csv", "Current"), 2: ("b.csv", "Fully Paid"), 3: ("b.csv", "Current"),
+    }
+    assert [(r.id, r.reason) for r in store.read("loan_quarantine").collect()] == [(3, "bad_funded_amnt")]
+    servicing.loan_status_upsert(spark, data_dir, store)
+    known = sorted(loans_table(store).select("id", "loan_status", "total_pymnt", "status_as_of").collect())
+    loans.merge_extract_file(book.filter(F.col("source_file") == "a.csv"), store)
+    assert sorted(loans_table(store).select("id", "loan_status", "total_pymnt", "status_as_of").collect()) == known
+
+
+def test_a_late_report_rewrites_its_own_folder_only(spark, tmp_path, folder):
+    store = TableStore(spark, str(tmp_path / "store"))
+    reports = [
+        _report(1, 1, 1, "Current", 1.0), _report(2, 1, 3, "Current", 3.0),
+        _report(3, 2, 1, "Current", 1.0), _report(4, 15, 1, "Current", 1.0),
+    ]
+    early = folder("early", LOANS, reports)
+    first = servicing.loan_status_history(spark, early, store, loans_per_folder=10)
+    untouched = {f for f in first.inputFiles() if "loan_block=1" in f}
+    servicing.loan_status_history(spark, early, store, loans_per_folder=10)
+    assert store.versions("status_history") == [1]
+    late = folder("late", LOANS, [*reports, _report(5, 1, 2, "Default", 1.0)])
+    again = servicing.loan_status_history(spark, late, store, loans_per_folder=10)
+    assert untouched and untouched <= set(again.inputFiles())
+    spells = sorted((r.loan_id, r.spell, r.loan_status, r.reports, r.is_current) for r in again.collect())
+    assert spells == [
+        (1, 1, "Current", 1, False), (1, 2, "Default", 1, False), (1, 3, "Current", 1, True),
+        (2, 1, "Current", 1, True), (15, 1, "Current", 1, True),
+    ]
+
+
+def test_ingest_reads_a_csv_folder(spark, tmp_path, folder):
+    csv = str(tmp_path / "csv")
+    write_loans_csv(_book(spark, *LOANS[:1]).drop("source_file"), csv)
+    got = loans.ingest_loan_extracts(spark, str(tmp_path / "absent"), csv=csv).collect()
+    assert [(r.id, r.term, r.loan_status, r.source_file.endswith(".csv")) for r in got] == [(1, " 36 months", "Current", True)]
