@@ -24,7 +24,7 @@ SHINGLE = 7
 BANDS = 10
 ROWS = 4
 PAD = "\0" * (SHINGLE - 1)
-_FACTORS = np.random.default_rng(42).integers(0, 2**32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
+_FACTORS = np.random.default_rng(42).integers(0, 2**32, (BANDS, ROWS), dtype=np.uint32) | np.uint32(1)
 
 
 def shingles(line: str) -> set[str]:
@@ -45,12 +45,11 @@ def band_keys(lines: list[str]) -> np.ndarray:
     grams = np.append(grams.astype(np.uint32), np.uint32(0))
     spans = np.column_stack([ends - sizes, ends - len(PAD)]).ravel()
     keys = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
+    mixed = np.empty_like(grams)
+    for band, factors in enumerate(_FACTORS):
         key = np.full(len(lines), band, np.uint64)
-        for a, b in _FACTORS[band * ROWS : (band + 1) * ROWS]:
-            mixed = grams * a
-            mixed ^= mixed >> np.uint32(15)
-            mixed *= b
+        for factor in factors:
+            np.multiply(grams, factor, out=mixed)  # an odd factor reorders all 32-bit numbers
             key = (key ^ np.minimum.reduceat(mixed, spans)[::2]) * np.uint64(0xD1B54A32D192ED03)
             key ^= key >> np.uint64(29)
         keys[:, band] = key
