@@ -193,6 +193,28 @@ def roll_rates(reports: DataFrame) -> DataFrame:
     return counts.withColumn("share", share)
 
 
+def grade_transitions(loans: DataFrame, reports: DataFrame) -> DataFrame:
+    """Transitions between consecutive reports per grade, with their share of the from-status and mean days.
+
+    They are counted per loan first, so a loan with many reports brings a few
+    rows into the join. Loans that are unknown or have no grade are left out.
+    """
+    lagged = with_lag(reports.withColumn("_at", F.col("as_of")), "loan_id", "as_of", ORDER, ["loan_status", "_at"])
+    days = (F.unix_micros("as_of") - F.unix_micros("prev__at")) / 86_400e6
+    per_loan = (
+        lagged.filter(F.col("prev_loan_status").isNotNull())
+        .groupBy(F.col("loan_id").alias("id"), F.col("prev_loan_status").alias("from_status"), F.col("loan_status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(days).alias("_days"))
+    )
+    counts = (
+        per_loan.join(loans.filter(F.col("grade").isNotNull()).select("id", "grade"), "id")
+        .groupBy("grade", "from_status", "to_status")
+        .agg(F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("loans"), F.sum("_days").alias("_days"))
+    )
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("grade", "from_status"))
+    return counts.withColumns({"share": share, "mean_days": F.col("_days") / F.col("transitions")}).drop("_days")
+
+
 def collections(reports: DataFrame) -> DataFrame:
     """Cash collected per report month: rises in each loan's total payments."""
     moves = with_previous(reports).withColumn(

@@ -158,6 +158,24 @@ FROM (
 """
 
 
+def delinquency_transition_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each grade's late loans cure or charge off: status transitions per grade."""
+    return V.grade_transitions(loans(spark, data_dir, ["grade"]), _reports(spark, data_dir))
+
+
+DELINQUENCY_TRANSITION_BY_GRADE_SQL = LOANS_CTE_SQL + "," + REPORTS_CTE_SQL.replace("WITH ", "", 1) + """,
+moves AS (
+  SELECT loan_id, prev_status, loan_status, epoch_us(as_of)
+    - lag(epoch_us(as_of)) OVER (PARTITION BY loan_id ORDER BY as_of, received_at, update_id) AS us
+  FROM ordered
+)
+SELECT grade, prev_status AS from_status, m.loan_status AS to_status, count(*) AS transitions,
+  count(DISTINCT loan_id) AS loans, count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY grade, prev_status) AS share,
+  avg(us) / 86400e6 AS mean_days
+FROM moves m JOIN loans l ON l.id = m.loan_id WHERE prev_status IS NOT NULL AND grade IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed health per arrival month: messages, copies, late and out-of-order reports."""
     return V.feed_health(read_loan_updates(spark, data_dir))

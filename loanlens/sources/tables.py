@@ -80,6 +80,17 @@ RATE_CARD_SCHEMA = T.StructType(
     ]
 )
 
+LOSS_LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("booked_on", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+    ]
+)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -109,6 +120,11 @@ def read_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "rate_card", RATE_CARD_SCHEMA)
 
 
+def read_loss_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write-offs, recoveries and collection fees of failed loans, repeated exports included."""
+    return _read(spark, data_dir, "loss_ledger", LOSS_LEDGER_SCHEMA)
+
+
 def read_loans_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read headed CSV loan extracts with the loan_book schema, each column by its name.
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["loan_book", "loan_updates", "loan_scores", "rate_card"]
+TABLES = ["loan_book", "loan_updates", "loan_scores", "rate_card", "loss_ledger"]
 
 
 def data_root() -> str:

@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import assert_frames_match
 
-PLAN_MODULES = ["audit", "borrowers", "loans", "models", "scores", "servicing", "streams", "trends", "vintages"]
+PLAN_MODULES = ["audit", "borrowers", "loans", "losses", "models", "scores", "servicing", "streams", "trends", "vintages"]
 
 # Jobs that run many Spark jobs per call; compared on one data set only.
 SLOW = {"incremental_extract_merge"}
