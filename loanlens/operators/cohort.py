@@ -23,6 +23,7 @@ from loanlens.functions.columns import (
     flag,
     loan_return,
 )
+from loanlens.operators.sequences import with_prior_max
 
 COHORT_TERM = " 36 months"
 COHORT_ISSUED_BEFORE = "2013-01-01"
@@ -74,9 +75,9 @@ def both_present(a: str = "total_pymnt", b: str = "funded_amnt") -> Column:
     return F.col(a).isNotNull() & F.col(b).isNotNull()
 
 
-def weighted_return() -> Column:
-    """Capital-weighted return ``sum(paid) / sum(funded) - 1`` over loans with both amounts."""
-    ok = both_present()
+def weighted_return(ok: Column | None = None) -> Column:
+    """Capital-weighted return ``sum(paid) / sum(funded) - 1`` over loans with both amounts, or those that are ``ok``."""
+    ok = both_present() if ok is None else ok
     paid = F.sum(F.when(ok, F.col("total_pymnt")))
     funded = F.sum(F.when(ok, F.col("funded_amnt")))
     return F.try_divide(paid, funded) - F.lit(1.0)
@@ -138,6 +139,16 @@ def outcomes_by(cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def returned_outcomes() -> list[Column]:
+    """Loans, charge-off rate, and mean and weighted return of those that have a return."""
+    return [
+        F.count(F.lit(1)).alias("loans"),
+        charge_off_rate().alias("charge_off_rate"),
+        F.avg("return").alias("mean_return"),
+        weighted_return(F.col("return").isNotNull()).alias("weighted_return"),
+    ]
+
+
 def employment_outcomes(cohort: DataFrame) -> DataFrame:
     """Good-loan rate and mean return per employment group and home ownership."""
     return (
@@ -162,3 +173,15 @@ def payoff_time(cohort: DataFrame, early_months: int = 24) -> DataFrame:
         F.max("length_days").alias("max_days"),
         F.avg(flag(early).cast("double")).alias("early_share"),
     )
+
+
+def stacked_outcomes(loans: DataFrame) -> DataFrame:
+    """Outcomes per grade of first loans, loans taken while an earlier one was being paid, and later repeats."""
+    dated = loans.filter(F.col("member_id").isNotNull() & F.col("issue_month").isNotNull())
+    # a loan without payments was over when it began, so it still counts as an earlier loan
+    dated = dated.withColumn("_paid_until", F.coalesce("last_pymnt_month", "issue_month"))
+    month = F.year("issue_month") * 12 + F.month("issue_month")
+    placed = with_prior_max(dated, "member_id", F.col("issue_month"), month, "_paid_until", "_earlier")
+    position = F.when(F.col("_earlier").isNull(), "first").when(F.col("_earlier") > F.col("issue_month"), "stacked").otherwise("repeat")
+    cohort = matured_cohort(placed.withColumn("position", position), keep=["position"]).filter(F.col("grade").isNotNull())
+    return cohort.groupBy("grade", "position").agg(*returned_outcomes())

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import flag, utc_month
+from loanlens.operators.cohort import returned_outcomes
 from loanlens.operators.ranking import running_totals
+from loanlens.operators.sequences import with_lag
 from loanlens.sources.store import materialize
 
 # Thresholds of the back-tests: 0.50 to 0.90 in steps of 0.05, as exact decimals.
@@ -385,3 +387,65 @@ def drift(scores: DataFrame) -> DataFrame:
         .agg(F.sum((F.col("share") - F.col("prev_share")) * F.log(F.col("share") / F.col("prev_share"))).alias("psi"))
     )
     return monthly.drop("_bands").join(terms, ["model_name", "score_month"], "left")
+
+
+def _mean_ranks(pairs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rank of each distinct ``value`` per group of weighted ``pairs``; equal values share their mean rank."""
+    counts = pairs.groupBy(*keys, value).agg(F.sum("_n").alias("_equal"))
+    rank = F.col("cum__equal") - (F.col("_equal") - 1) / 2
+    return running_totals(counts, keys, value, ["_equal"]).select(*keys, value, rank.alias(f"_rank_{value}"))
+
+
+def rank_stability(scores: DataFrame, cutoff: float = 0.8) -> DataFrame:
+    """How far new scores moved from each loan's previous one, per model and month of rescoring.
+
+    ``crossed_share`` counts moves over ``cutoff``; ``rank_correlation`` is
+    Spearman's, null where all previous or all new scores are equal.
+    """
+    keys = ["model_name", "rescore_month"]
+    sequence = scores.filter(F.col("prob").isNotNull()).select(
+        F.struct("loan_id", "model_name").alias("_loan"), "scored_at", "score_id", "prob", utc_month("scored_at").alias("rescore_month")
+    )
+    lagged = with_lag(sequence, "_loan", "rescore_month", ["scored_at", "score_id"], ["prob"])
+    rescores = materialize(
+        lagged.filter(F.col("prev_prob").isNotNull()).select("_loan.*", "rescore_month", "prev_prob", "prob"), "rescores"
+    )
+    change = F.col("prob") - F.col("prev_prob")
+    moves = rescores.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rescores"),
+        F.count_distinct("loan_id").alias("loans"),
+        F.avg(change).alias("mean_change"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.avg(((F.col("prob") > cutoff) != (F.col("prev_prob") > cutoff)).cast("double")).alias("crossed_share"),
+    )
+    pairs = rescores.groupBy(*keys, "prev_prob", "prob").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per model and month; ranks of n scores average (n + 1) / 2
+    middle = F.broadcast(moves.select(*keys, ((F.col("rescores") + 1) / 2).alias("_middle")))
+    ranked = pairs.join(middle, keys)
+    for value in ("prev_prob", "prob"):
+        ranked = ranked.join(_mean_ranks(pairs, keys, value), [*keys, value])
+    old, new = (F.col(f"_rank_{value}") - F.col("_middle") for value in ("prev_prob", "prob"))
+    spread = F.sqrt(F.sum(F.col("_n") * old * old)) * F.sqrt(F.sum(F.col("_n") * new * new))
+    correlation = ranked.groupBy(*keys).agg(F.try_divide(F.sum(F.col("_n") * old * new), spread).alias("rank_correlation"))
+    return moves.join(correlation, keys)
+
+
+def swap_set(cohort: DataFrame, latest: DataFrame, old: str, new: str, threshold: float = 0.8) -> DataFrame:
+    """Outcomes of the loans that both, one or neither of two models accept (score above ``threshold``)."""
+
+    def score(model: str) -> Column:
+        return F.max(F.when(F.col("model_name") == model, F.col("prob")))
+
+    both = latest.groupBy(F.col("loan_id").alias("id")).agg(score(old).alias("_old"), score(new).alias("_new"))
+    both = both.filter(F.col("_old").isNotNull() & F.col("_new").isNotNull())
+    accepts = ["v1_accepts", "v2_accepts"]
+    found = (
+        cohort.join(both, "id")
+        .withColumns({"v1_accepts": F.col("_old") > threshold, "v2_accepts": F.col("_new") > threshold})
+        .groupBy(*accepts)
+        .agg(*returned_outcomes())
+    )
+    cells = cohort.sparkSession.createDataFrame(
+        [(a, b) for a in (False, True) for b in (False, True)], "v1_accepts boolean, v2_accepts boolean"
+    )
+    return cells.join(found, accepts, "left").fillna(0, ["loans"])

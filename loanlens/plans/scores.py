@@ -304,3 +304,49 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly score counts, distribution and stability index per outside model."""
     scores = read_loan_scores(spark, data_dir).withColumn("prob", nan_to_null("prob"))
     return S.drift(scores)
+
+
+def score_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far rescored loans moved, and whether they kept their order, per model and month."""
+    return S.rank_stability(read_loan_scores(spark, data_dir).withColumn("prob", nan_to_null("prob")))
+
+
+SCORE_RANK_STABILITY_SQL = """
+WITH r AS (
+  SELECT model_name, loan_id, prob, CAST(date_trunc('month', timezone('UTC', scored_at)) AS DATE) AS rescore_month,
+    lag(prob) OVER (PARTITION BY loan_id, model_name ORDER BY scored_at, score_id) AS old
+  FROM loan_scores WHERE prob IS NOT NULL AND NOT isnan(prob)
+),
+k AS (
+  SELECT *,
+    rank() OVER (PARTITION BY model_name, rescore_month ORDER BY old)
+      + (count(*) OVER (PARTITION BY model_name, rescore_month, old) - 1) / 2.0 AS a,
+    rank() OVER (PARTITION BY model_name, rescore_month ORDER BY prob)
+      + (count(*) OVER (PARTITION BY model_name, rescore_month, prob) - 1) / 2.0 AS b
+  FROM r WHERE old IS NOT NULL
+)
+SELECT model_name, rescore_month, count(*) AS rescores, count(DISTINCT loan_id) AS loans, avg(prob - old) AS mean_change,
+  avg(abs(prob - old)) AS mean_abs_change, avg(CASE WHEN (prob > 0.8) <> (old > 0.8) THEN 1.0 ELSE 0.0 END) AS crossed_share,
+  CASE WHEN count(DISTINCT old) > 1 AND count(DISTINCT prob) > 1 THEN corr(a, b) END AS rank_correlation
+FROM k GROUP BY 1, 2
+"""
+
+
+def score_swap_set(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """What switching from the first outside score to the second would change."""
+    return S.swap_set(cohort(spark, data_dir), _latest(spark, data_dir), "repay_v1", "repay_v2", threshold)
+
+
+SCORE_SWAP_SET_SQL = SCORED_CTE_SQL + """,
+b AS (
+  SELECT v1.*, v1.prob > 0.8 AS a1, v2.prob > 0.8 AS a2
+  FROM scored v1 JOIN scored v2 ON v1.id = v2.id AND v1.model_name = 'repay_v1' AND v2.model_name = 'repay_v2'
+)
+SELECT x.a AS v1_accepts, y.a AS v2_accepts, count(id) AS loans,
+  avg(CASE WHEN loan_status = 'Fully Paid' THEN 0.0 WHEN id IS NOT NULL THEN 1.0 END) AS charge_off_rate,
+  avg(return) AS mean_return,
+  sum(total_pymnt) FILTER (WHERE return IS NOT NULL) / nullif(sum(funded_amnt) FILTER (WHERE return IS NOT NULL), 0) - 1
+    AS weighted_return
+FROM (VALUES (FALSE), (TRUE)) x(a) CROSS JOIN (VALUES (FALSE), (TRUE)) y(a)
+LEFT JOIN b ON a1 = x.a AND a2 = y.a GROUP BY 1, 2
+"""

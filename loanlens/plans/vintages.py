@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators import cohort as C
-from loanlens.plans.common import LOANS_CTE_SQL, cohort
+from loanlens.plans.common import LOANS_CTE_SQL, cohort, loans
 from loanlens.sources.store import TableStore
 
 
@@ -167,3 +167,23 @@ SELECT grade, count(*) AS loans, avg(length_days) AS mean_days,
 FROM cohort WHERE loan_status = 'Fully Paid' AND length_days IS NOT NULL
 GROUP BY grade
 """
+
+
+def stacked_loan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether loans taken while an earlier one was still being paid turn out worse."""
+    return C.stacked_outcomes(loans(spark, data_dir, [*C.COHORT_SOURCE_COLUMNS, "member_id"]))
+
+
+STACKED_LOAN_OUTCOMES_SQL = LOANS_CTE_SQL + """,
+p AS (
+  SELECT c.id, CASE WHEN count(e.id) = 0 THEN 'first'
+    WHEN count(*) FILTER (WHERE e.last_pymnt_month > c.issue_month) > 0 THEN 'stacked' ELSE 'repeat' END AS position
+  FROM cohort c JOIN loans l ON l.id = c.id LEFT JOIN loans e ON e.member_id = l.member_id AND e.issue_month < c.issue_month
+  WHERE l.member_id IS NOT NULL GROUP BY c.id
+)
+SELECT grade, position, count(*) AS loans, avg(CASE WHEN loan_status = 'Fully Paid' THEN 0.0 ELSE 1.0 END) AS charge_off_rate,
+  avg(return) AS mean_return,
+  sum(total_pymnt) FILTER (WHERE return IS NOT NULL) / nullif(sum(funded_amnt) FILTER (WHERE return IS NOT NULL), 0) - 1
+    AS weighted_return
+FROM cohort JOIN p USING (id) WHERE grade IS NOT NULL GROUP BY 1, 2
+"""
