@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def order_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and lay the token sequences out in training order."""
-    return shards.training_order(docs)
+    """Encode the documents, write the token sequences in training order and list where each lies."""
+    return shards.sequence_files(docs)
 
 
 STAGES = [

@@ -80,8 +80,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences of one length, in training order."""
-    return shards.training_order(read(spark, data_dir, "documents"))
+    """All documents written as token sequences of one length in training order, and where each lies."""
+    return shards.sequence_files(read(spark, data_dir, "documents"))
 
 
 def fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,18 @@ shard in which sequence ``k`` lies at ``k`` times the stride.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.tokens import END_OF_TEXT, encode, ranks_path
-from loanlens.sources.store import materialize
+from loanlens.sources.store import materialize, workspace_root
 
 ROUNDS = 4
 
@@ -50,6 +52,22 @@ def slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _halves(tokens: np.ndarray) -> list[pa.Array]:
+    """Low and high bytes of every row, compressed apart: smaller than the two in turns."""
+    zip_ = zstandard.ZstdCompressor().compress
+    pairs = tokens.view(np.uint8).reshape(*tokens.shape, 2)
+    return [pa.array([zip_(row.tobytes()) for row in pairs[:, :, k]], pa.binary()) for k in (0, 1)]
+
+
+def _join_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unzip = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        halves = zip(*[[np.frombuffer(unzip(x.as_buffer()), np.uint8) for x in batch.column(c)] for c in ("low", "high")])
+        tokens = pa.array([np.column_stack(pair).tobytes() for pair in halves], pa.binary())
+        kept = ["slot", "shard", "row", "n_tokens"]
+        yield pa.record_batch([*[batch.column(c) for c in kept], tokens], [*kept, "tokens"])
+
+
 def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
     """Sequences of one partition, in order; the last is filled up with end-of-text tokens."""
     from pyspark import TaskContext
@@ -65,9 +83,9 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator
                 pa.array(np.full(n, part), pa.int32()),
                 pa.array(np.arange(at, at + n), pa.int64()),
                 pa.array(sizes, pa.int32()),
-                pa.array([row.tobytes() for row in tokens.reshape(n, length)], pa.binary()),
+                *_halves(tokens.reshape(n, length)),
             ],
-            ["part", "number", "n_tokens", "tokens"],
+            ["part", "number", "n_tokens", "low", "high"],
         )
 
     for batch in batches:
@@ -111,15 +129,15 @@ def training_order(
 
     Null and empty texts give no tokens. Repeated rows are encoded each. An
     empty table gives no rows. Sequences are encoded once and written to the
-    shared workspace; a lost executor reads them again from there.
+    shared workspace; a lost executor reads them again from there. They stay
+    compressed until they have reached their shard.
     """
     packed = materialize(
         docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
             partial(_pack, path=tokenizer or ranks_path(), length=length),
-            "part int, number bigint, n_tokens int, tokens binary",
+            "part int, number bigint, n_tokens int, low binary, high binary",
         ),
         "sequences",
-        compression="zstd",
     )
     # One number per partition, as many as there are input splits.
     counts = {r["part"]: r["n"] for r in packed.groupBy("part").agg(F.count("*").alias("n")).collect()}
@@ -133,12 +151,14 @@ def training_order(
             slot = slots(first + batch.column("number").to_numpy(), n, key)
             columns = [pa.array(slot), pa.array(slot // shard_size), pa.array(slot % shard_size)]
             yield pa.record_batch(
-                [*columns, batch.column("n_tokens"), batch.column("tokens")],
-                ["slot", "shard", "row", "n_tokens", "tokens"],
+                [*columns, *[batch.column(c) for c in ("n_tokens", "low", "high")]],
+                ["slot", "shard", "row", "n_tokens", "low", "high"],
             )
 
-    placed = packed.mapInArrow(place, "slot bigint, shard bigint, row bigint, n_tokens int, tokens binary")
-    return placed.repartition(max(1, -(-n // shard_size)), "shard").sortWithinPartitions("slot")
+    columns = "slot bigint, shard bigint, row bigint, n_tokens int"
+    placed = packed.mapInArrow(place, f"{columns}, low binary, high binary")
+    dealt = placed.repartitionById(max(1, -(-n // shard_size)), F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("slot").mapInArrow(_join_halves, f"{columns}, tokens binary")
 
 
 def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
@@ -148,12 +168,11 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
     reader finds row ``k`` at ``k`` times the stride and can go on from any
     slot. ``folder`` is a path or URI that all executors can write to; files
     appear under their name only when whole, and a repeated attempt writes the
-    same bytes. Returns ``shard``, ``path``, ``rows`` and ``bytes``.
+    same bytes. Returns ``shard``, ``path``, ``rows``, ``bytes``, and for the
+    file's sequences in order ``slots`` and ``n_tokens``.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import uuid
-
         from pyarrow import fs
 
         system, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -166,21 +185,45 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
             done[-1][1] = f"{root}/shard-{shard:08d}.bin"
 
         for batch in batches:
-            for number, tokens in zip(batch.column("shard").to_pylist(), batch.column("tokens")):
+            places = zip(*[batch.column(c).to_pylist() for c in ("shard", "slot", "n_tokens")])
+            for (number, slot, n_tokens), tokens in zip(places, batch.column("tokens")):
                 if number != shard:
                     if out:
                         close()
                     shard = number
-                    done.append([shard, f"{root}/.{uuid.uuid4().hex}", 0, 0])
+                    done.append([shard, f"{root}/.{uuid.uuid4().hex}", 0, 0, [], []])
                     out = system.open_output_stream(done[-1][1])
                 out.write(tokens.as_buffer())
                 done[-1][2] += 1
                 done[-1][3] += len(tokens.as_buffer())
+                done[-1][4].append(slot)
+                done[-1][5].append(n_tokens)
         if out:
             close()
-            yield pa.record_batch([pa.array(c) for c in zip(*done)], ["shard", "path", "rows", "bytes"])
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            yield pa.record_batch(
+                [pa.array(c, kind) for c, kind in zip(zip(*done), kinds)],
+                ["shard", "path", "rows", "bytes", "slots", "n_tokens"],
+            )
 
     return materialize(
-        sequences.select("shard", "tokens").mapInArrow(write, "shard bigint, path string, rows bigint, bytes bigint"),
+        sequences.select("shard", "slot", "n_tokens", "tokens").mapInArrow(
+            write, "shard bigint, path string, rows bigint, bytes bigint, slots array<bigint>, n_tokens array<int>"
+        ),
         "shard-files",
     )
+
+
+def sequence_files(docs: DataFrame, folder: str | None = None, **options) -> DataFrame:
+    """Write ``docs`` in training order as shard files and return where every sequence lies.
+
+    One row per sequence: ``slot``, ``shard``, ``row``, ``n_tokens`` and the
+    shard's ``path``. Files go below ``folder``, by default a fresh folder of
+    the shared workspace; ``options`` are those of :func:`training_order`.
+    """
+    folder = folder or f"{workspace_root(docs.sparkSession)}/loanlens-shards-{uuid.uuid4().hex[:12]}"
+    files = write_shards(training_order(docs, **options), folder)
+    placed = files.select("shard", "path", F.posexplode(F.arrays_zip("slots", "n_tokens")).alias("row", "_at"))
+    return placed.select(
+        F.col("_at.slots").alias("slot"), "shard", F.col("row").cast("long").alias("row"), "_at.n_tokens", "path"
+    )

@@ -1,5 +1,6 @@
 """Length totals, mixtures and training order against direct counts and round trips."""
 
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 
 from loanlens.llm.lengths import length_histogram, length_quantiles, summed_lengths, truncated_totals
 from loanlens.llm.mixture import leaf_budgets, mix_sources, mixed_documents
-from loanlens.llm.shards import slots, training_order, write_shards
+from loanlens.llm import queries
+from loanlens.llm.shards import sequence_files, slots, training_order, write_shards
 from loanlens.llm.tokens import END_OF_TEXT, encode, encoding, ranks_path
 
 
@@ -89,3 +91,23 @@ def test_every_text_comes_back_from_the_shards(documents, odd_texts, tmp_path):
             shard.seek(r.row * 128)
             assert shard.read(128) == bytes(r.tokens)
     assert training_order(documents([])).count() == 0
+
+
+def test_files_hold_ranges_of_slots(documents, tmp_path):
+    docs = documents([f"text number {i} " * (i % 7) for i in range(300)])
+    want = {r.slot: bytes(r.tokens) for r in training_order(docs, length=16, shard_size=50).collect()}
+    rows = sequence_files(docs, f"file://{tmp_path}/out", length=16, shard_size=50).collect()
+    assert sorted(r.slot for r in rows) == sorted(want)
+    for r in rows:
+        assert (r.shard, r.row) == divmod(r.slot, 50)
+        with open(r.path, "rb") as shard:
+            shard.seek(r.row * 32)
+            assert shard.read(32) == want[r.slot]
+    order = training_order(docs, length=16, shard_size=50)
+    parts = order.selectExpr("spark_partition_id() as part", "shard").distinct().collect()
+    assert all(p.part == p.shard for p in parts)
+
+
+def test_query_writes_its_sequences(spark, sf001):
+    files = queries.training_sequences(spark, sf001).groupBy("path").count().collect()
+    assert files and all(os.path.getsize(f.path) == f["count"] * 4096 for f in files)
