@@ -5,7 +5,9 @@ piece inside it, so equal strings are filed alike wherever they stand. Pieces
 seen once cannot belong to a repeat and go. Of equal fragments around a piece
 one stands for all, and these are dealt into shards by piece. In a shard, suffix intervals are extended backward
 one byte at a time, which finds common prefixes by increasing length and
-stops at the minimum: what is still in one interval is equal.
+stops at the minimum: what is still in one interval is equal. A piece in more
+differing fragments than a task should hold is split down to its single
+strings, which are told apart by a checksum in a sorted stream.
 """
 
 from __future__ import annotations
@@ -207,11 +209,42 @@ def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
                 )
 
 
-def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every string of the fragments by itself, with its checksum as ``content``."""
+    for batch in _fragments(batches, length):
+        for a in range(0, batch.num_rows, 1_000):
+            part = batch.slice(a, 1_000)
+            views = [memoryview(text.as_buffer()) for text in part.column("text")]
+            counts = np.fromiter((len(v) - length + 1 for v in views), np.int64, len(views))
+            contents = (xxhash.xxh64_intdigest(v[i : i + length]) for v, n in zip(views, counts.tolist()) for i in range(n))
+            owner = np.repeat(np.arange(len(views)), counts)
+            offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.record_batch(
+                [
+                    part.column("shard").take(pa.array(owner)),
+                    pa.array(np.fromiter(contents, np.uint64, len(owner)).view(np.int64)),
+                    part.column("doc_id").take(pa.array(owner)),
+                    pa.array(part.column("start").to_numpy()[owner] + offset),
+                    pa.array(np.ones(len(owner), np.int32)),
+                ],
+                ["shard", "content", "doc_id", "start", "size"],
+            )
+
+
+def by_shard_size(fragments: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Fragments whose shard has 2 to ``most`` of them, and those of larger shards."""
+    sizes = fragments.groupBy("shard").count()
+    few, many = sizes.filter(f"count > 1 and count <= {most}"), sizes.filter(f"count > {most}")
+    return fragments.join(few, "shard", "left_semi"), fragments.join(many, "shard", "left_semi")
+
+
+def repeated_strings(docs: DataFrame, length: int = 100, most: int = 2_000) -> DataFrame:
     """Byte ranges ``doc_id, start, stop`` covered by strings of ``length`` bytes that also start earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
-    Ranges may overlap or touch.
+    Ranges may overlap or touch. A piece in more than ``most`` differing
+    fragments does not go through the transform: its strings are compared one
+    by one, so no task holds more than a few times ``most`` fragments.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("doc_id is not null")
@@ -226,17 +259,29 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     copies = filed.filter("again").select("doc_id", "start", (F.col("start") + F.col("size") + length - 1).alias("stop"))
     firsts = filed.filter("not again")
     # A piece that stands in equal fragments only has nothing left to compare.
-    differing = firsts.groupBy("shard").count().filter("count > 1")
-    per_doc = firsts.join(differing, "shard", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("shard", "start", "size")).alias("filed"))
+    bounded, large = by_shard_size(firsts, most)
+
+    def with_texts(fragments: DataFrame) -> DataFrame:
+        per_doc = fragments.groupBy("doc_id").agg(F.collect_set(F.struct("shard", "start", "size")).alias("filed"))
+        return packed_texts(texts).join(per_doc, "doc_id")
+
     found = (
-        packed_texts(texts)
-        .join(per_doc, "doc_id")
+        with_texts(bounded)
         .mapInArrow(partial(_fragments, length=length), f"shard bigint, doc_id {kind}, start bigint, text binary")
         .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_find_repeats, length=length), f"doc_id {kind}, start bigint, stop bigint")
     )
-    return copies.union(found)
+    singles = (
+        with_texts(large)
+        .mapInArrow(partial(_single_strings, length=length), f"shard bigint, content bigint, {place}")
+        .repartition("shard", "content")
+        .sortWithinPartitions("shard", "content", "doc_id", "start")
+        .mapInArrow(_sift, f"shard bigint, {place}, again boolean")
+        .filter("again")
+        .select("doc_id", "start", (F.col("start") + length).alias("stop"))
+    )
+    return copies.union(found).union(singles)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +308,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, most: int = 2_000) -> DataFrame:
     """Cut from every text the bytes covered by an earlier string of ``length`` bytes.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
@@ -273,10 +318,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A null text counts as empty. Texts shorter than ``length`` stay whole. An
     id names one text: rows that repeat both are the same document, and all
     are returned cut alike. A document without an id has no place in the order
-    and stays whole. Other columns of ``docs`` are not read.
+    and stays whole. Other columns of ``docs`` are not read. ``most`` is that of
+    :func:`repeated_strings` and does not change the result.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cuts = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    cuts = repeated_strings(docs, length, most).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     return (
         packed_texts(docs)
         .join(cuts, "doc_id", "left")

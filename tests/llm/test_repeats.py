@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from loanlens.llm.repeats import equal_prefixes, remove_repeats
+from loanlens.llm.repeats import by_shard_size, equal_prefixes, remove_repeats
 
 
 def brute(texts, length):
@@ -48,3 +48,16 @@ def test_repeated_rows_missing_ids_and_empty_tables(documents):
     rows = remove_repeats(documents([(3, text), (3, text), (4, text), (None, text)])).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in rows) == [("3", 0), ("3", 0), ("4", 150), ("None", 0)]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_a_passage_in_many_texts_is_split(spark, documents):
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh", k=250))
+    own = lambda: "".join(rng.choices("stuvwxyz", k=rng.randrange(60, 120)))
+    texts = {doc: own() + passage + own() for doc in range(120)}
+    rows = remove_repeats(documents(list(texts.items())).repartition(4), most=10).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == brute(texts, 100)
+
+    fragments = spark.createDataFrame([(1,)] * 11 + [(2,)] * 10 + [(3,)], "shard long")
+    bounded, large = by_shard_size(fragments, 10)
+    assert [r.shard for r in bounded.collect()] == [2] * 10 and [r.shard for r in large.collect()] == [1] * 11
