@@ -1,7 +1,8 @@
 """Each corpus operator applied to the tables of one data folder.
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html) are Parquet tables below ``data_dir``.
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) are
+Parquet tables below ``data_dir``.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, lengths, mixture, quality, shards, simhash, url_filters
+from loanlens.llm.byte_pieces import decode_texts, encode_texts
 from loanlens.llm.fuzzy_lines import fuzzy_line_groups
 from loanlens.llm.markov import score_texts
 from loanlens.llm.repeats import remove_repeats
+from loanlens.llm.whitening import fixed_point, whiten
 from loanlens.sources.tables import table_path
 
 URL_RULES = [
@@ -99,3 +102,38 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in 16 uncorrelated components of unit variance, one row per component.
+
+    Entries are taken in steps of 1/64. ``deviation`` is the squared distance
+    from the mean times the squared number of fitted vectors ``n``, a whole
+    number; ``explained`` is the component's share of all variance.
+    """
+    entries = fixed_point(F.col("embedding"), 64, 1_000_000)
+    rows, model = whiten(read(spark, data_dir, "embeddings").select("vec_id", entries.alias("vector")), components=16)
+    n, sums = F.lit(model.n).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums]).cast("array<bigint>")
+    squares = F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s))
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation")
+    return rows.select("vec_id", deviation, F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.error).alias("identity_error"),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with checksums of its ids and of the text they decode to."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_texts(encode_texts(read(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
