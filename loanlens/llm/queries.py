@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, lengths, mixture, quality, shards, simhash, url_filters
+from loanlens.llm.alignment import align_tokens
 from loanlens.llm.byte_pieces import decode_texts, encode_texts
 from loanlens.llm.fuzzy_lines import fuzzy_line_groups
 from loanlens.llm.markov import score_texts
@@ -137,3 +138,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, with a checksum of the groups."""
+    return align_tokens(
+        read(spark, data_dir, "documents"), keep_groups=lambda g: F.when(g == "", "").otherwise(F.sha2(g, 256))
+    ).withColumnRenamed("groups", "groups_sha256")
