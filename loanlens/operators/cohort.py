@@ -139,6 +139,34 @@ def outcomes_by(cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def returns_cube(cohort: DataFrame, keys: Sequence[str] = ("issue_year", "grade", "purpose", "addr_state")) -> DataFrame:
+    """:func:`outcomes_by` for every subset of ``keys`` at once, subtotals and grand total included.
+
+    ``split_by`` names the subset, so a subtotal (its other keys are null) can
+    be told from the group of loans that lack a value. The finest groups are
+    built first and all others from their sums, so the loans are read once and
+    never multiplied.
+    """
+    measured = both_present()
+    cells = cohort.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(F.when(measured, F.col("total_pymnt"))).alias("_paid"),
+        F.sum(F.when(measured, F.col("funded_amnt"))).alias("_funded"),
+        F.sum("return").alias("_return"),
+        F.count("return").alias("_returned"),
+        F.count_if(F.col("loan_status").isin(BAD_STATUSES)).alias("_bad"),
+    )
+    names = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    loans = F.sum("loans")
+    return cells.cube(*keys).agg(
+        names.alias("split_by"),
+        loans.alias("loans"),
+        (F.try_divide(F.sum("_paid"), F.sum("_funded")) - 1).alias("weighted_return"),
+        F.try_divide(F.sum("_return"), F.sum("_returned")).alias("mean_return"),
+        (F.sum("_bad") / loans).alias("charge_off_rate"),
+    ).select("split_by", *keys, "loans", "weighted_return", "mean_return", "charge_off_rate")
+
+
 def returned_outcomes() -> list[Column]:
     """Loans, charge-off rate, and mean and weighted return of those that have a return."""
     return [

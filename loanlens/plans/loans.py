@@ -19,7 +19,7 @@ from loanlens.operators.loans import (
 )
 from loanlens.plans.common import LOANS_CTE_SQL, loans_table, pending_changes
 from loanlens.sources.store import TableStore, materialize
-from loanlens.sources.tables import read_loan_book, read_loans_csv
+from loanlens.sources.tables import read_loan_book, read_loans_csv, table_path
 
 
 # Columns of the stored loans table: the typed ones and the raw text that reports and the quarantine show.
@@ -56,6 +56,17 @@ FROM loans_v
 """
 
 
+def load_csv_extracts(spark: SparkSession, csv: str | Sequence[str], data_dir: str) -> DataFrame:
+    """Write the records of headed CSV extracts as the ``loan_book`` table of ``data_dir``.
+
+    ``csv`` names files or folders; each file's values go under the columns that
+    its own header names. The table must not exist yet. Every report, and
+    ``ingest_loan_extracts``, can then read ``data_dir``.
+    """
+    read_loans_csv(spark, csv).write.mode("errorifexists").parquet(table_path(data_dir, "loan_book"))
+    return read_loan_book(spark, data_dir)
+
+
 def invalid_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine list: one row per invalid loan and broken rule, with the raw values."""
     cols = ["issue_d", "funded_amnt", "int_rate", "issue_month"]

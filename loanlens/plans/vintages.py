@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators import cohort as C
+from loanlens.operators import yields
 from loanlens.plans.common import LOANS_CTE_SQL, cohort, loans
 from loanlens.sources.store import TableStore
 
@@ -187,3 +188,27 @@ SELECT grade, position, count(*) AS loans, avg(CASE WHEN loan_status = 'Fully Pa
     AS weighted_return
 FROM cohort JOIN p USING (id) WHERE grade IS NOT NULL GROUP BY 1, 2
 """
+
+
+def annualised_vintage_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rate of return per issue year and grade, so loans repaid early and late compare fairly."""
+    return yields.annual_returns(cohort(spark, data_dir, keep=["installment"]))
+
+
+def vintage_return_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns by issue year, grade, purpose and state in every combination, with all subtotals."""
+    return C.returns_cube(cohort(spark, data_dir, keep=["purpose", "addr_state"]))
+
+
+_CUBE_KEYS = ["issue_year", "grade", "purpose", "addr_state"]
+
+VINTAGE_RETURN_CUBE_SQL = LOANS_CTE_SQL + "SELECT concat_ws(','" + "".join(
+    f", CASE WHEN grouping({k}) = 0 THEN '{k}' END" for k in _CUBE_KEYS
+) + """) AS split_by, issue_year, grade, purpose, addr_state, count(*) AS loans,
+  sum(CASE WHEN total_pymnt IS NOT NULL AND funded_amnt IS NOT NULL THEN total_pymnt END)
+    / nullif(sum(CASE WHEN total_pymnt IS NOT NULL AND funded_amnt IS NOT NULL THEN funded_amnt END), 0) - 1
+    AS weighted_return,
+  avg(return) AS mean_return,
+  avg(CASE WHEN loan_status IN ('Charged Off', 'Default') THEN 1.0 ELSE 0.0 END) AS charge_off_rate
+FROM cohort GROUP BY CUBE (issue_year, grade, purpose, addr_state)
+"""

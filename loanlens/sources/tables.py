@@ -8,8 +8,10 @@ that need it (see ``loanlens.functions.columns.nan_to_null``).
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,44 +127,68 @@ def read_loss_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "loss_ledger", LOSS_LEDGER_SCHEMA)
 
 
-def read_loans_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``paths`` by the columns that their first line names.
+
+    One short row per file comes to the driver. A header must not hold a line
+    break. Empty files have no columns and are left out.
+    """
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        "value",
+    )
+    firsts = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for r in firsts.orderBy("file").collect():
+        names = next(csv.reader([r["header"].removeprefix("\ufeff").rstrip("\r")]), [])
+        if names:
+            files.setdefault(tuple(names), []).append(unquote(r["file"]))
+    return files
+
+
+def read_loans_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read headed CSV loan extracts with the loan_book schema, each column by its name.
 
-    Every path is read under its own header, so extracts may order their
-    columns differently or carry further ones, which are left out; files of
-    one path share a header. A missing column raises ``ValueError``, but for
-    ``source_file``, which is then the file's name. Leading
-    spaces are kept (``' 36 months'``), ``n/a`` stays text, and counts written
-    as ``3.0`` become whole numbers. ``multi_line=True`` keeps quoted newlines
-    inside one value, at the cost of one task per file.
+    Every file is read under its own header: files of one folder may order
+    their columns differently or carry further ones, which are left out. A
+    file that lacks a column raises ``ValueError`` with the names of both, but
+    for ``source_file``, which is then the file's name. Text keeps every
+    character (``' 36 months'``, ``n/a``, quoted line breaks), an empty field is
+    null, NaN becomes null, and counts written as ``3.0`` become whole numbers.
+    ``multi_line=False`` lets Spark split large files, for extracts without
+    line breaks inside a value.
     """
     extracts = []
-    for path in [paths] if isinstance(paths, str) else paths:
+    for names, files in csv_headers(spark, [paths] if isinstance(paths, str) else paths).items():
+        missing = [f.name for f in LOAN_BOOK_SCHEMA if f.name not in names and f.name != "source_file"]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
         raw = (
-            spark.read.option("header", True)
+            spark.read.schema(T.StructType([T.StructField(f"_{k}", T.StringType()) for k in range(len(names))]))
+            .option("header", True)
             .option("escape", '"')
             .option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")
-            .csv(path)
+            .csv(files)
         )
-        if "source_file" not in raw.columns:
-            raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-        missing = [f.name for f in LOAN_BOOK_SCHEMA if f.name not in raw.columns]
-        if missing:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        extracts.append(raw.select(*[_typed(f).alias(f.name) for f in LOAN_BOOK_SCHEMA]))
+        columns = {name: F.col(f"_{names.index(name)}") for name in names}
+        columns.setdefault("source_file", F.col("_metadata.file_name"))
+        extracts.append(raw.select(*[_typed(columns[f.name], f.dataType).alias(f.name) for f in LOAN_BOOK_SCHEMA]))
+    if not extracts:
+        return spark.createDataFrame([], LOAN_BOOK_SCHEMA)
     return reduce(DataFrame.union, extracts)
 
 
-def _typed(field: T.StructField) -> Column:
-    text = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, T.StringType):
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
         return text
-    if isinstance(field.dataType, T.DoubleType):
-        return text.try_cast("double")
-    return F.coalesce(text.try_cast(field.dataType), text.try_cast("double").try_cast(field.dataType))
+    if isinstance(kind, T.DoubleType):
+        return F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
+    return F.coalesce(text.try_cast(kind), text.try_cast("double").try_cast(kind))
 
 
 def write_loans_csv(df: DataFrame, path: str) -> None:
