@@ -8,45 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.cohort import COHORT_SOURCE_COLUMNS, matured_cohort
-from loanlens.operators.extracts import apply_listings
 from loanlens.operators.loans import current_loans
-from loanlens.sources.store import TableStore
 from loanlens.sources.tables import read_loan_book
 
-# Session setting that names a table store whose loans table the reports read.
-STORE_SETTING = "spark.loanlens.store"
-
-
-def pending_changes(store: TableStore) -> str:
-    """Name of the table of extract rows merged since the last version of the loans table.
-
-    The name carries that version, so writing a new one starts an empty list.
-    """
-    return f"loans_changes_{max(store.versions('loans'), default=0)}"
-
-
-def loans_table(store: TableStore) -> DataFrame | None:
-    """The store's loans table with pending extract rows applied; None before any load."""
-    snapshot = store.read("loans") if store.versions("loans") else None
-    pending = pending_changes(store)
-    if not store.versions(pending):
-        return snapshot
-    return apply_listings(snapshot, store.read_all(pending))
+# Session setting that names a database whose loans table the reports read.
+DATABASE_SETTING = "spark.loanlens.database"
 
 
 def loans(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """The typed current loans, reading only the columns named (plus id, source_file).
 
-    They come from the store that the session names in ``spark.loanlens.store``;
-    where it names none, they are built from the extract rows of ``data_dir``.
+    They come from the database that the session names in
+    ``spark.loanlens.database``; where it names none, they are built from the
+    extract rows of ``data_dir``.
     """
-    folder = spark.conf.get(STORE_SETTING, None)
-    if not folder:
+    database = spark.conf.get(DATABASE_SETTING, None)
+    if not database:
         return current_loans(read_loan_book(spark, data_dir), columns)
-    stored = loans_table(TableStore(spark, folder))
-    if stored is None:
-        raise ValueError(f"{STORE_SETTING} names {folder}, which holds no loans table")
-    return stored.select(*dict.fromkeys(["id", "source_file", *columns]))
+    return spark.table(f"{database}.loans").select(*dict.fromkeys(["id", "source_file", *columns]))
 
 
 def cohort(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

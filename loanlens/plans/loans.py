@@ -17,8 +17,8 @@ from loanlens.operators.loans import (
     raw_columns_for,
     type_loans,
 )
-from loanlens.plans.common import LOANS_CTE_SQL, loans_table, pending_changes
-from loanlens.sources.store import TableStore, materialize
+from loanlens.plans.common import LOANS_CTE_SQL
+from loanlens.sources.store import LoanDatabase, materialize
 from loanlens.sources.tables import read_loan_book, read_loans_csv, table_path
 
 
@@ -27,24 +27,24 @@ STORED_COLUMNS = [*LOAN_COLUMNS, "issue_d", "emp_title"]
 
 
 def ingest_loan_extracts(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, csv: str | Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, database: LoanDatabase | None = None, csv: str | Sequence[str] | None = None
 ) -> DataFrame:
     """Type and validate every loan, keep its current row, write loans and quarantine.
 
     The extract rows are the ``loan_book`` of ``data_dir`` or, where given, the
     headed CSV files of ``csv``. The typed loans table (invalid loans included,
     flagged by ``is_valid``) and the quarantine table of broken rules are
-    written next to each other in the store; the job returns the loans table as
+    written next to each other in the database; the job returns the loans table as
     written. The result depends only on the input rows, so a re-run writes the
     same table.
     """
     book = read_loans_csv(spark, csv) if csv else read_loan_book(spark, data_dir)
-    return _write_loans(store or TableStore(spark), current_loans(book, STORED_COLUMNS)).select(*LOAN_COLUMNS)
+    return _write_loans(database or LoanDatabase(spark), current_loans(book, STORED_COLUMNS)).select(*LOAN_COLUMNS)
 
 
-def _write_loans(store: TableStore, loans: DataFrame) -> DataFrame:
-    written = store.write(loans, "loans")
-    store.write(quarantine(written), "loan_quarantine")
+def _write_loans(database: LoanDatabase, loans: DataFrame) -> DataFrame:
+    written = database.write(loans, "loans")
+    database.write(quarantine(written), "loan_quarantine")
     return written
 
 
@@ -125,26 +125,17 @@ WHERE f.files >= 2
 """
 
 
-def merge_extract_file(file_rows: DataFrame, store: TableStore, compact_every: int = 16) -> None:
-    """Upsert the raw rows of one extract file into the store's loans table.
+def merge_extract_file(file_rows: DataFrame, database: LoanDatabase) -> DataFrame:
+    """Upsert the raw rows of one extract file into the database's loans table.
 
-    The rows are typed, validated and written as one small list of pending
-    changes, so a merge costs the size of the file, not of the table;
-    ``loans_table`` applies them when the table is read. After
-    ``compact_every`` merges the table and its quarantine are written anew.
-    The quarantine follows from the merged table: a file merged twice leaves
-    it as it was.
+    The rows are typed and validated, merged by id, and the table is written as
+    its next version with a new quarantine. A file merged twice leaves both as
+    they were. Files that wait together can be merged in one call: the later
+    file's row of a loan wins.
     """
     listed = type_loans(latest_rows(file_rows.select(*raw_columns_for(STORED_COLUMNS))))
-    pending = pending_changes(store)
-    store.write(listed, pending)
-    if len(store.versions(pending)) >= compact_every:
-        compact_loans(store)
-
-
-def compact_loans(store: TableStore) -> DataFrame:
-    """Write the merged loans table and its quarantine as new versions."""
-    return _write_loans(store, loans_table(store))
+    stored = database.read("loans") if database.holds("loans") else None
+    return _write_loans(database, X.apply_listings(stored, listed))
 
 
 def _arrival_order(files: list[str | None]) -> list[str | None]:
@@ -153,7 +144,7 @@ def _arrival_order(files: list[str | None]) -> list[str | None]:
     return order + order[::3]
 
 
-def incremental_extract_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def incremental_extract_merge(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
     """Merge every extract file one at a time, in shuffled order with repeats.
 
     The raw rows are written once with a folder per file, so each merge reads
@@ -161,17 +152,16 @@ def incremental_extract_merge(spark: SparkSession, data_dir: str, store: TableSt
     thing brought to the driver. The merged table equals a full load of all
     files.
     """
-    store = store or TableStore(spark)
+    database = database or LoanDatabase(spark)
     book = read_loan_book(spark, data_dir).select(*raw_columns_for(STORED_COLUMNS))
     keyed = book.withColumn("file_key", F.xxhash64("source_file"))
     by_file = materialize(keyed.hint("rebalance", "file_key"), "extract-files", partition_by="file_key")
     files = [r.source_file for r in by_file.select("source_file").distinct().collect()]
+    merged = current_loans(book.limit(0), STORED_COLUMNS)
     for name in _arrival_order(files):
         of_file = (F.col("file_key") == F.xxhash64(F.lit(name))) & F.col("source_file").eqNullSafe(F.lit(name))
-        merge_extract_file(by_file.filter(of_file), store)
-    return compact_loans(store).select(
-        "id", "source_file", "loan_status", "total_pymnt", "last_pymnt_month", "is_valid"
-    )
+        merged = merge_extract_file(by_file.filter(of_file), database)
+    return merged.select("id", "source_file", "loan_status", "total_pymnt", "last_pymnt_month", "is_valid")
 
 
 INCREMENTAL_EXTRACT_MERGE_SQL = LOANS_CTE_SQL + """

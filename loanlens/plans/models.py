@@ -9,7 +9,7 @@ from loanlens.operators import features as FT
 from loanlens.operators import models as M
 from loanlens.operators import scoring as S
 from loanlens.plans.common import LOANS_CTE_SQL, cohort
-from loanlens.sources.store import TableStore, materialize
+from loanlens.sources.store import LoanDatabase, materialize
 
 # Number of features recursive elimination keeps.
 KEEP_FEATURES = 20
@@ -22,19 +22,19 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.model_rows(cohort(spark, data_dir, keep=FT.FEATURE_SOURCE_COLUMNS))
 
 
-def _features(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """The feature table, written to the store so model fits read files, not lineage."""
-    store = store or TableStore(spark)
+def _features(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
+    """The feature table, written to the database so model fits read files, not lineage."""
+    database = database or LoanDatabase(spark)
     table = FT.feature_table(cohort(spark, data_dir, keep=FT.FEATURE_SOURCE_COLUMNS))
-    return store.write(table, "features")
+    return database.write(table, "features")
 
 
-def feature_table(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
     """Model-ready matured loans: label, flags, dummies, ratios and standardised amounts.
 
-    The table is written to the store and returned as written.
+    The table is written to the database and returned as written.
     """
-    return _features(spark, data_dir, store)
+    return _features(spark, data_dir, database)
 
 
 _ROWS = """,

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import BAD_STATUSES, CLOSED_STATUSES, KNOWN_STATUSES, PAID_OFF_STATUSES
 from loanlens.operators import servicing as V
 from loanlens.operators.loans import current_loans
-from loanlens.plans.common import LOANS_CTE_SQL, loans, loans_table
+from loanlens.plans.common import LOANS_CTE_SQL, loans
 from loanlens.plans.loans import STORED_COLUMNS
-from loanlens.sources.store import TableStore, materialize
+from loanlens.sources.store import LoanDatabase, materialize
 from loanlens.sources.tables import read_loan_book, read_loan_updates
 
 # Point in time of the as-of view, unless the caller gives another.
@@ -51,19 +51,20 @@ ordered AS (
 """
 
 
-def loan_status_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def loan_status_upsert(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
     """Merge the servicing reports into the loans table: latest status, payments, payment month.
 
-    The store's loans table, or the loans of ``data_dir`` where it has none
-    yet, is written with all its columns as a new version; applying the same
+    The database's loans table, or the loans of ``data_dir`` where it has none
+    yet, is written with all its columns as the next version; applying the same
     reports again yields the same table. Returns each loan's status and where
     it comes from.
     """
-    store = store or TableStore(spark)
-    base = loans_table(store)
-    if base is None:
+    database = database or LoanDatabase(spark)
+    if database.holds("loans"):
+        base = database.read("loans")
+    else:
         base = current_loans(read_loan_book(spark, data_dir), STORED_COLUMNS)
-    merged = store.write(V.upsert_status(base, _reports(spark, data_dir)), "loans")
+    merged = database.write(V.upsert_status(base, _reports(spark, data_dir)), "loans")
     source = F.when(F.col("status_as_of").isNotNull(), "report").otherwise("extract")
     return merged.select(
         "id", "loan_status", "total_pymnt", "last_pymnt_month", "status_as_of", source.alias("source")
@@ -82,31 +83,22 @@ FROM loans_v l LEFT JOIN (SELECT * FROM ordered WHERE _last = 1) r ON r.loan_id
 """
 
 
-def loan_status_history(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, loans_per_folder: int = 1_000_000
-) -> DataFrame:
+def loan_status_history(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
     """Spells of unchanged servicing status per loan, kept as the history table.
 
-    The first run builds the whole table, in folders of ``loans_per_folder``
-    consecutive loan ids. Later runs rebuild the loans that have got new
-    reports and write their folders only; all other files stay as they are.
+    The first run works out every loan's spells. Later runs do so for the loans
+    that have got new reports, take all others from the stored table, and write
+    the next version; without new reports the table stays as it is.
     """
-    store = store or TableStore(spark)
+    database = database or LoanDatabase(spark)
     reports = _reports(spark, data_dir)
-    block = F.floor(F.col("loan_id") / loans_per_folder)
-    if store.versions("status_history"):
-        history = store.read_partitions("status_history")
-        touched = materialize(V.loans_with_new_reports(history, reports), "touched-loans")
-        # one number per folder of the table
-        blocks = [r.block for r in touched.select(block.alias("block")).distinct().collect()]
-        stored = history.filter(F.col("loan_block").isin(blocks)).drop("loan_block")
-        spells = V.rebuild_spells(stored, reports, touched) if blocks else None
-    else:
-        spells = V.status_spells(reports)
-    if spells is not None:
-        keyed = spells.withColumn("loan_block", block).hint("rebalance", "loan_block")
-        store.write(keyed, "status_history", partition_by="loan_block")
-    return store.read_partitions("status_history").drop("loan_block")
+    if not database.holds("status_history"):
+        return database.write(V.status_spells(reports), "status_history")
+    history = database.read("status_history")
+    touched = materialize(V.loans_with_new_reports(history, reports), "touched-loans")
+    if touched.isEmpty():
+        return history
+    return database.write(V.rebuild_spells(history, reports, touched), "status_history")
 
 
 LOAN_STATUS_HISTORY_SQL = REPORTS_CTE_SQL + """,

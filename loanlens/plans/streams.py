@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.sources.store import TableStore
+from loanlens.sources.store import LoanDatabase
 from loanlens.streaming import jobs as J
 from loanlens.streaming.feed import StreamWorkspace, update_stream
 
@@ -26,7 +26,7 @@ def loan_status_stream(spark: SparkSession, data_dir: str, workspace: StreamWork
     """
     ws = _ws(spark, "loan_status_stream", workspace)
     state = J.latest_status(update_stream(spark, data_dir), ws)
-    return TableStore(spark, f"{ws.root}/tables").write(state, "loan_status_state")
+    return LoanDatabase(spark).write(state, "loan_status_state")
 
 
 def status_count_stream(spark: SparkSession, data_dir: str, workspace: StreamWorkspace | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import cohort as C
 from loanlens.operators import yields
 from loanlens.plans.common import LOANS_CTE_SQL, cohort, loans
-from loanlens.sources.store import TableStore
+from loanlens.sources.store import LoanDatabase
 
 
 def matured_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ FROM cohort
 """
 
 
-def vintage_return_report(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def vintage_return_report(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
     """Weighted and mean return and charge-off rate per issue year and grade.
 
-    The result is written as the ``vintages`` table of the store and read
+    The result is written as the ``vintages`` table of the database and read
     back from there.
     """
-    store = store or TableStore(spark)
+    database = database or LoanDatabase(spark)
     report = C.vintage_returns(cohort(spark, data_dir)).coalesce(1)
-    return store.write(report, "vintages")
+    return database.write(report, "vintages")
 
 
 VINTAGE_RETURN_REPORT_SQL = LOANS_CTE_SQL + """

@@ -1,4 +1,4 @@
-"""Readers, schemas and the table store."""
+"""Readers, schemas and written tables."""
 
 from loanlens.sources.tables import (
     LOAN_BOOK_SCHEMA,
@@ -12,14 +12,14 @@ from loanlens.sources.tables import (
     read_loans_csv,
     table_path,
 )
-from loanlens.sources.store import TableStore, workspace_root
+from loanlens.sources.store import LoanDatabase, workspace_root
 
 __all__ = [
     "LOAN_BOOK_SCHEMA",
     "LOAN_SCORES_SCHEMA",
     "LOAN_UPDATES_SCHEMA",
     "RATE_CARD_SCHEMA",
-    "TableStore",
+    "LoanDatabase",
     "read_loan_book",
     "read_loan_scores",
     "read_loan_updates",

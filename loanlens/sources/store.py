@@ -1,12 +1,7 @@
-"""A small versioned Parquet table store in the cluster's shared folder.
-
-Jobs that must *write* a table (the typed loans table, the status history, the
-vintage and feature tables) write it here. Every write goes to a new version
-folder, so no existing file is ever replaced or removed, and a table's versions
-are found by listing its folder: a later session that opens the same path sees
-the same tables. A version counts once Spark has marked its write as complete;
-one that broke off is passed over. Written tables also cut long lineages: a
-lost executor recomputes from the written files, not from the raw extracts.
+"""Tables that jobs write: named ones in the session's catalog, and scratch ones.
+
+A job that cuts a long lineage writes a scratch table to the shared folder; a
+lost executor then reads files again instead of recomputing from the extracts.
 """
 
 from __future__ import annotations
@@ -28,61 +23,35 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-class TableStore:
-    """Versioned Parquet tables under ``path``; without one, a fresh folder of the shared workspace."""
+class LoanDatabase:
+    """The tables of one database in Spark's catalog.
+
+    Every write makes a new table and then points a view of the plain name at
+    it. Readers thus see whole tables only, a job can write the next version of
+    a table that it reads, and earlier versions stay until someone drops them.
+    Any session on the same catalog finds the tables by the database's name.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, name: str | None = None):
+        """Open database ``name``, or make a new one in the shared workspace."""
         self.spark = spark
-        self.root = (path or f"{workspace_root(spark)}/loanlens-{uuid.uuid4().hex[:12]}").rstrip("/")
-
-    def _list(self, folder: str) -> list[str]:
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
-
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/version={version}"
-
-    def _started(self, name: str) -> list[int]:
-        return sorted(int(f.split("=")[1]) for f in self._list(f"{self.root}/{name}") if f.startswith("version="))
-
-    def versions(self, name: str) -> list[int]:
-        """Completed versions of table ``name``, oldest first."""
-        return [v for v in self._started(name) if "_SUCCESS" in self._list(self._folder(name, v))]
-
-    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` as the next version of table ``name`` and return that version as written."""
-        target = self._folder(name, max(self._started(name), default=0) + 1)
-        writer = df.write.mode("errorifexists")
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
-        return self.spark.read.parquet(target)
-
-    def read(self, name: str) -> DataFrame:
-        """The latest version of table ``name``."""
-        return self.spark.read.parquet(self._folder(name, self._known(name)[-1]))
-
-    def read_all(self, name: str) -> DataFrame:
-        """The rows of all versions together, for a table that only grows."""
-        return self.spark.read.parquet(*[self._folder(name, v) for v in self._known(name)])
-
-    def read_partitions(self, name: str) -> DataFrame:
-        """Each partition folder from the latest version that wrote it.
-
-        A later version may thus hold the changed partitions alone.
-        """
-        newest = {}
-        for version in self._known(name):
-            folder = self._folder(name, version)
-            newest |= {part: f"{folder}/{part}" for part in self._list(folder) if "=" in part}
-        if not newest:
-            return self.read(name)
-        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*newest.values()).drop("version")
-
-    def _known(self, name: str) -> list[int]:
-        versions = self.versions(name)
-        if not versions:
-            raise KeyError(f"table {name!r} has not been written in {self.root}")
-        return versions
+        self.name = name or f"loanlens_{uuid.uuid4().hex[:12]}"
+        if not spark.catalog.databaseExists(self.name):
+            spark.sql(f"CREATE DATABASE {self.name} LOCATION '{workspace_root(spark)}/{self.name}'")
+
+    def holds(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.name}.{table}")
+
+    def read(self, table: str) -> DataFrame:
+        """The latest version of ``table``."""
+        return self.spark.table(f"{self.name}.{table}")
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` as the next version of ``table`` and return it as written."""
+        version = f"{self.name}.{table}_{uuid.uuid4().hex[:12]}"
+        df.write.format("parquet").saveAsTable(version)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table} AS SELECT * FROM {version}")
+        return self.read(table)
 
 
 def materialize(df: DataFrame, name: str, compression: str = "snappy", partition_by: str | None = None) -> DataFrame:
