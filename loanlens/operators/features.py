@@ -57,19 +57,18 @@ SPLIT_SALT = "split:44"
 FOLD_SALT = "fold:10"
 
 
-def model_rows(cohort: DataFrame) -> DataFrame:
-    """Cohort rows that survive the feature filters, before dummy coding."""
+def scorable_rows(loans: DataFrame) -> DataFrame:
+    """Loans whose features can be made: known income and balance, no excluded category."""
     excluded_home = F.coalesce(F.col("home_ownership").isin("NONE", "OTHER"), F.lit(False))
     excluded_emp = F.coalesce(F.col("emp_length") == F.lit("n/a"), F.lit(False))
-    complete = (
-        F.col("annual_inc").isNotNull()
-        & F.col("revol_bal").isNotNull()
-        & F.col("funded_amnt").isNotNull()
-        & F.col("total_pymnt").isNotNull()
-        & F.col("return").isNotNull()
-        & (F.col("annual_inc") != 0)
-    )
-    return cohort.filter(~excluded_home & ~excluded_emp & complete)
+    complete = F.col("revol_bal").isNotNull() & F.col("annual_inc").isNotNull() & (F.col("annual_inc") != 0)
+    return loans.filter(~excluded_home & ~excluded_emp & complete)
+
+
+def model_rows(cohort: DataFrame) -> DataFrame:
+    """Cohort rows that survive the feature filters, before dummy coding."""
+    finished = F.col("funded_amnt").isNotNull() & F.col("total_pymnt").isNotNull() & F.col("return").isNotNull()
+    return scorable_rows(cohort).filter(finished)
 
 
 def encode(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,44 @@ def ledger_amounts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(loans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where the ledger and the loans disagree: one row per loan and broken rule.
+
+    ``missing_write_off``: charged off, but never written off.
+    ``paid_and_written_off``: fully paid, yet written off. ``status_behind``:
+    written off, while the loan has another status or none. ``unknown_loan``:
+    in the ledger only. ``above_funded``: more written off than was lent.
+    ``above_written_off``: more recovered than was written off. Amounts are
+    compared in cents; a missing one breaks no rule about amounts.
+    """
+    amount, kind = nan_to_null("amount"), F.col("kind")
+    booked = ledger.dropDuplicates(["entry_id"]).groupBy("loan_id").agg(
+        F.sum(F.when(kind == "charge_off", amount)).alias("written_off"),
+        F.sum(F.when(kind == "recovery", amount).when(kind == "fee", -amount)).alias("recovered"),
+    )
+    known, lost = F.col("id").isNotNull(), F.col("written_off").isNotNull()
+    failed = F.coalesce(F.col("loan_status").endswith("Charged Off"), F.lit(False))
+    repaid = F.coalesce(F.col("loan_status").endswith("Fully Paid"), F.lit(False))
+    cents = {c: F.round(c, 2) for c in ("written_off", "recovered", "funded_amnt")}
+    rules = {
+        "missing_write_off": known & failed & ~lost,
+        "paid_and_written_off": known & repaid & lost,
+        "status_behind": known & ~failed & ~repaid & lost,
+        "unknown_loan": ~known,
+        "above_funded": cents["written_off"] > cents["funded_amnt"],
+        "above_written_off": cents["recovered"] > cents["written_off"],
+    }
+    broken = F.filter(F.array(*[F.when(rule, name) for name, rule in rules.items()]), lambda name: name.isNotNull())
+    return (
+        loans.select("id", "loan_status", "funded_amnt")
+        .join(booked, F.col("id") == F.col("loan_id"), "full")
+        .withColumn("recovered", F.coalesce("recovered", F.lit(0.0)))
+        .select(
+            F.coalesce("loan_id", "id").alias("loan_id"), F.explode(broken).alias("issue"), "loan_status", "funded_amnt", "written_off", "recovered"
+        )
+    )
+
+
 def expected_loss(cohort: DataFrame, ledger: DataFrame) -> DataFrame:
     """Charge-off rate times unpaid share per issue year and grade, before and after recoveries.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import losses as L
 from loanlens.plans.common import LOANS_CTE_SQL, cohort, loans
+from loanlens.plans.servicing import LOAN_STATUS_UPSERT_SQL, reported_loans
+from loanlens.sources.store import LoanDatabase
 from loanlens.sources.tables import read_loss_ledger
 
 _LEDGER = """,
@@ -64,3 +66,36 @@ SELECT q AS issue_quarter, CAST(mob AS INTEGER) AS months_on_book, funded, wo AS
   (wo - rec) / nullif(funded, 0) AS net_loss_rate
 FROM t JOIN (SELECT q, sum(funded_amnt) AS funded FROM v GROUP BY 1) USING (q)
 """
+
+
+def loss_ledger_reconciliation(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
+    """Loans that the ledger and the servicing feed tell differently of, written as ``ledger_differences``."""
+    differences = L.reconcile(reported_loans(spark, data_dir, ["funded_amnt"]), read_loss_ledger(spark, data_dir))
+    return (database or LoanDatabase(spark)).write(differences, "ledger_differences")
+
+
+LOSS_LEDGER_RECONCILIATION_SQL = f"""
+WITH s AS ({LOAN_STATUS_UPSERT_SQL}),
+f AS (SELECT id, arg_max(CASE WHEN isnan(funded_amnt) THEN NULL ELSE funded_amnt END, source_file) AS funded FROM
+  (SELECT id, source_file, coalesce(funded_amnt, 'nan') AS funded_amnt FROM loan_book) GROUP BY id),
+e AS (SELECT DISTINCT entry_id, loan_id, kind, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount FROM loss_ledger),
+b AS (
+  SELECT loan_id, sum(amount) FILTER (WHERE kind = 'charge_off') AS wo,
+    coalesce(sum(amount) FILTER (WHERE kind = 'recovery'), 0) - coalesce(sum(amount) FILTER (WHERE kind = 'fee'), 0) AS rec
+  FROM e GROUP BY loan_id
+),
+j AS (
+  SELECT coalesce(s.id, b.loan_id) AS loan_id, s.id IS NOT NULL AS known, s.loan_status, f.funded AS funded_amnt, wo AS written_off,
+    coalesce(rec, 0) AS recovered, coalesce(s.loan_status LIKE '%Charged Off', FALSE) AS bad, coalesce(s.loan_status LIKE '%Fully Paid', FALSE) AS good
+  FROM s LEFT JOIN f ON f.id = s.id FULL JOIN b ON b.loan_id = s.id
+),
+r AS (
+  SELECT *, 'missing_write_off' AS issue FROM j WHERE known AND bad AND written_off IS NULL
+  UNION ALL SELECT *, 'paid_and_written_off' FROM j WHERE known AND good AND written_off IS NOT NULL
+  UNION ALL SELECT *, 'status_behind' FROM j WHERE known AND NOT bad AND NOT good AND written_off IS NOT NULL
+  UNION ALL SELECT *, 'unknown_loan' FROM j WHERE NOT known
+  UNION ALL SELECT *, 'above_funded' FROM j WHERE round(written_off, 2) > round(funded_amnt, 2)
+  UNION ALL SELECT *, 'above_written_off' FROM j WHERE round(recovered, 2) > round(written_off, 2)
+)
+SELECT loan_id, issue, loan_status, funded_amnt, written_off, recovered FROM r
+"""

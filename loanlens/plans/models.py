@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from loanlens.operators import features as FT
 from loanlens.operators import models as M
 from loanlens.operators import scoring as S
-from loanlens.plans.common import LOANS_CTE_SQL, cohort
+from loanlens.operators.binning import monotone_bins
+from loanlens.operators.cohort import COHORT_TERM
+from loanlens.plans.common import LOANS_CTE_SQL, cohort, loans
 from loanlens.sources.store import LoanDatabase, materialize
 
+# Statuses of loans that are still being paid.
+OPEN_STATUSES = ["Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)"]
+
 # Number of features recursive elimination keeps.
 KEEP_FEATURES = 20
 
@@ -118,6 +123,12 @@ UNION ALL SELECT 'fund_pct', n, m5, s5 FROM st
 """
 
 
+def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monotone bins of every continuous model input, with their weight of evidence."""
+    encoded = FT.encode(_rows(spark, data_dir)).select("good_loan", *FT.CONTINUOUS)
+    return monotone_bins(materialize(encoded, "continuous-inputs"), FT.CONTINUOUS)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 80/20 split of the feature table with an exact test size."""
     return FT.train_test_split(_features(spark, data_dir).select("id")).select("id", "is_test")
@@ -167,6 +178,31 @@ def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "good_loan", "return", "prob", "prediction")
 
 
+def open_loan_scores(
+    spark: SparkSession, data_dir: str, database: LoanDatabase | None = None, buy_above: float = 0.8
+) -> DataFrame:
+    """Probability of full repayment of every open 36-month loan, by the classifier of finished ones.
+
+    Scaling figures and coefficients come from the finished loans alone and are
+    written as the tables ``scaler`` and ``classifier``; no open loan thus
+    changes another one's score. The scores are written as ``open_loan_scores``,
+    and those above ``buy_above`` as ``buy_list``.
+    """
+    database = database or LoanDatabase(spark)
+    encoded = materialize(FT.encode(_rows(spark, data_dir)), "encoded-features")
+    scaler = database.write(FT.scaling_stats(encoded), "scaler")
+    fitted = _classifier(spark, FT.standardise(encoded, scaler))
+    database.write(M.coefficient_table(spark, fitted), "classifier")
+    columns = ["term", "loan_status", "grade", "funded_amnt", "int_rate", "is_valid", *FT.FEATURE_SOURCE_COLUMNS]
+    still_open = loans(spark, data_dir, columns).filter(
+        F.col("is_valid") & (F.col("term") == COHORT_TERM) & F.col("loan_status").isin(OPEN_STATUSES)
+    )
+    scored = M.score(FT.standardise(FT.encode(FT.scorable_rows(still_open)), scaler), fitted)
+    written = database.write(scored.select("id", "grade", "loan_status", "funded_amnt", "int_rate", "prob"), "open_loan_scores")
+    database.write(written.filter(F.col("prob") > buy_above), "buy_list")
+    return written
+
+
 def feature_elimination(spark: SparkSession, data_dir: str, keep: int = KEEP_FEATURES) -> DataFrame:
     """Recursive feature elimination with an unweighted L2 logit down to ``keep`` features."""
     rows, _ = M.eliminate_features(_features(spark, data_dir), M.LOGIT_TERMS, keep)

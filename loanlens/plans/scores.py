@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import nan_to_null
 from loanlens.operators import scoring as S
+from loanlens.operators.intervals import lift_intervals
 from loanlens.plans.common import LOANS_CTE_SQL, cohort
+from loanlens.sources.store import materialize
 from loanlens.sources.tables import read_loan_scores
 
 # Model whose score the per-threshold back-tests evaluate by default.
@@ -282,6 +284,13 @@ FROM s CROSS JOIN a
 """
 
 
+def threshold_lift_intervals(spark: SparkSession, data_dir: str, replicates: int = 1000) -> DataFrame:
+    """Return lift of each outside score per threshold, with its 95% bootstrap interval."""
+    scored = materialize(_scored(spark, data_dir).select("id", "model_name", "prob", "return", "total_pymnt", "funded_amnt"), "scored-loans")
+    lifts = S.threshold_returns(scored, ["model_name"]).select("model_name", "threshold", "selected", "lift")
+    return lifts.join(lift_intervals(scored, replicates=replicates), ["model_name", "threshold"], "left")
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed repayment in ten probability bands, per outside score."""
     return S.calibration(_scored(spark, data_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import BAD_STATUSES, CLOSED_STATUSES, KNOWN_STATUSES, PAID_OFF_STATUSES
+from loanlens.operators import outlook as O
 from loanlens.operators import servicing as V
 from loanlens.operators.loans import current_loans
 from loanlens.plans.common import LOANS_CTE_SQL, loans
@@ -83,6 +86,26 @@ FROM loans_v l LEFT JOIN (SELECT * FROM ordered WHERE _last = 1) r ON r.loan_id
 """
 
 
+def reported_loans(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The loans with their latest reported status and payments, and further ``columns``."""
+    known = loans(spark, data_dir, ["loan_status", "total_pymnt", "last_pymnt_month", *columns])
+    return V.upsert_status(known, _reports(spark, data_dir))
+
+
+def loan_status_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 12, database: LoanDatabase | None = None
+) -> DataFrame:
+    """Expected loans per grade and status in each of the next ``horizon`` months.
+
+    The monthly rates behind the forecast are written as ``status_rates``, the
+    forecast as ``status_forecast``.
+    """
+    database = database or LoanDatabase(spark)
+    graded = loans(spark, data_dir, ["grade"])
+    rates = database.write(O.status_rates(V.monthly_panel(_reports(spark, data_dir)), graded), "status_rates")
+    return database.write(O.forecast_statuses(rates, reported_loans(spark, data_dir, ["grade"]), horizon), "status_forecast")
+
+
 def loan_status_history(spark: SparkSession, data_dir: str, database: LoanDatabase | None = None) -> DataFrame:
     """Spells of unchanged servicing status per loan, kept as the history table.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators import cohort as C
-from loanlens.operators import yields
+from loanlens.operators import outlook, yields
 from loanlens.plans.common import LOANS_CTE_SQL, cohort, loans
 from loanlens.sources.store import LoanDatabase
 
@@ -212,3 +212,29 @@ VINTAGE_RETURN_CUBE_SQL = LOANS_CTE_SQL + "SELECT concat_ws(','" + "".join(
   avg(CASE WHEN loan_status IN ('Charged Off', 'Default') THEN 1.0 ELSE 0.0 END) AS charge_off_rate
 FROM cohort GROUP BY CUBE (issue_year, grade, purpose, addr_state)
 """
+
+
+def payoff_and_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each grade's 36-month loans open, paid off and failed by months since issue."""
+    return outlook.payoff_curve(
+        loans(spark, data_dir, ["term", "grade", "loan_status", "issue_month", "last_pymnt_month", "total_pymnt"])
+    )
+
+
+PAYOFF_AND_LOSS_CURVE_SQL = LOANS_CTE_SQL + """,
+t AS (
+  SELECT grade, loan_status LIKE '%Fully Paid' AS p, loan_status LIKE '%Charged Off' OR loan_status = 'Default' AS f,
+    CASE WHEN last_pymnt_month IS NULL AND total_pymnt = 0 THEN 0 ELSE date_diff('month', issue_month, last_pymnt_month) END AS m
+  FROM loans_v WHERE term = ' 36 months' AND issue_month IS NOT NULL AND grade IS NOT NULL AND loan_status IS NOT NULL
+),
+g AS (SELECT grade, unnest(range(0, max(m) + 1)) AS month FROM t WHERE m >= 0 GROUP BY grade),
+c AS (
+  SELECT g.grade, g.month, count(*) AS at_risk, count(*) FILTER (WHERE m = month AND p) AS paid, count(*) FILTER (WHERE m = month AND f) AS failed
+  FROM g JOIN t ON t.grade = g.grade AND m >= month GROUP BY 1, 2
+),
+o AS (SELECT *, product(1 - (paid + failed) / at_risk) OVER (PARTITION BY grade ORDER BY month) AS open_share FROM c),
+b AS (SELECT *, coalesce(lag(open_share) OVER (PARTITION BY grade ORDER BY month), 1) / at_risk AS w FROM o)
+SELECT grade, CAST(month AS INTEGER) AS month, at_risk, paid, failed, open_share,
+  sum(w * paid) OVER (PARTITION BY grade ORDER BY month) AS paid_share, sum(w * failed) OVER (PARTITION BY grade ORDER BY month) AS failed_share
+FROM b
+"""
