@@ -27,21 +27,39 @@ PAD = "\0" * (SHINGLE - 1)
 _FACTORS = np.random.default_rng(42).integers(0, 2**32, (BANDS, ROWS), dtype=np.uint32) | np.uint32(1)
 
 
-def shingles(line: str) -> set[str]:
-    """Every run of ``SHINGLE`` characters, one from each character on; the end is padded."""
-    padded = line + PAD
-    return {padded[i : i + SHINGLE] for i in range(len(line))}
+def _grams(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``SHINGLE`` characters in the joined lines, and each line's padded length.
 
-
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row of MinHash band keys per line; lines that share a key are candidates."""
+    A line has one run from each of its characters on; ``PAD`` fills the last ones.
+    """
     sizes = np.fromiter(map(len, lines), np.int64, len(lines)) + len(PAD)
     chars = np.frombuffer((PAD.join(lines) + PAD).encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = np.cumsum(sizes)
     grams = np.zeros(len(chars) - len(PAD), np.uint64)
     for k in range(SHINGLE):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + chars[k : k + len(grams)]
         grams ^= grams >> np.uint64(32)
+    return grams, sizes
+
+
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """Each line's distinct shingles as sorted hashes of 40 bits, all lines worked out at once."""
+    if not lines:
+        return []
+    grams, sizes = _grams(lines)
+    number = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes - len(PAD))
+    inside = np.arange(len(number)) + number.astype(np.int64) * len(PAD)
+    # The product carries the last character's bits upwards.
+    hashes = (grams[inside] * np.uint64(0xD1B54A32D192ED03)) >> np.uint64(24)
+    keys = np.sort((number << np.uint64(40)) | hashes)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    starts = np.searchsorted(keys, np.arange(1, len(lines), dtype=np.uint64) << np.uint64(40))
+    return np.split(keys & np.uint64(2**40 - 1), starts)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row of MinHash band keys per line; lines that share a key are candidates."""
+    grams, sizes = _grams(lines)
+    ends = np.cumsum(sizes)
     grams = np.append(grams.astype(np.uint32), np.uint32(0))
     spans = np.column_stack([ends - sizes, ends - len(PAD)]).ravel()
     keys = np.empty((len(lines), BANDS), np.uint64)
@@ -66,15 +84,16 @@ def _signatures(batches: Iterator[pa.RecordBatch], chars: int = 60_000) -> Itera
                 yield pa.record_batch([batch.column("item").slice(a, b - a), keys.cast(pa.list_(pa.int64()))], ["item", "keys"])
 
 
-def similar_pairs(lines: list[str], threshold: float) -> list[tuple[int, int]]:
-    """Pairs of similar lines that join all lines linked by similarity; joined ones are not compared again."""
-    sets = [shingles(x) for x in lines]
-    group, pairs = np.arange(len(lines)), []
-    for i in range(len(lines)):
+def similar_pairs(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar shingle sets that join all sets linked by similarity; joined ones are not compared again."""
+    group, pairs = np.arange(len(sets)), []
+    for i in range(len(sets)):
         for j in (np.flatnonzero(group[i + 1 :] != group[i]) + i + 1).tolist():
             a, b = sets[i], sets[j]
             if group[i] != group[j] and min(len(a), len(b)) >= threshold * max(len(a), len(b)):
-                both = len(a & b)
+                merged = np.concatenate([a, b])
+                merged.sort(kind="stable")
+                both = np.count_nonzero(merged[1:] == merged[:-1])
                 if both >= threshold * (len(a) + len(b) - both):
                     pairs.append((i, j))
                     group[group == group[j]] = group[i]
@@ -83,9 +102,12 @@ def similar_pairs(lines: list[str], threshold: float) -> list[tuple[int, int]]:
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for table in whole_shards(batches, 5_000):
-        shard, items, lines = table["shard"].to_numpy(), table["item"].to_numpy(), table["line"].to_pylist()
+        shard, items = table["shard"].to_numpy(), table["item"].to_numpy()
+        _, first, own = np.unique(items, return_index=True, return_inverse=True)
+        sets = shingle_sets(table["line"].take(pa.array(first)).to_pylist())
+        sets = [sets[k] for k in own]
         starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]).tolist()
-        pairs = [(a + i, a + j) for a, b in zip(starts, [*starts[1:], len(lines)]) for i, j in similar_pairs(lines[a:b], threshold)]
+        pairs = [(a + i, a + j) for a, b in zip(starts, [*starts[1:], len(sets)]) for i, j in similar_pairs(sets[a:b], threshold)]
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         yield pa.record_batch([pa.array(items[a]), pa.array(items[b])], ["a", "b"])
 
@@ -128,7 +150,8 @@ def fuzzy_line_groups(docs: DataFrame, threshold: float = 0.8, shard_size: int =
 
     Two lines at a similarity of 0.8 become candidates with a chance of 99.5
     percent, more similar ones nearly always. Null and empty texts have no
-    lines. Repeated rows repeat their lines, and one of them is kept. Other
+    lines. Rows that repeat a document's id share the fate of their lines with
+    it: a line is kept in all of them or in none. A null id sorts first. Other
     columns of ``docs`` are not read.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -2,7 +2,11 @@
 
 import random
 
-from loanlens.llm.fuzzy_lines import drop_fuzzy_lines, fuzzy_line_groups, shingles
+from loanlens.llm.fuzzy_lines import drop_fuzzy_lines, fuzzy_line_groups, shingle_sets
+
+
+def shingles(line):
+    return {(line + "\0" * 6)[i : i + 7] for i in range(len(line))}
 
 
 def similarity(a, b):
@@ -43,3 +47,21 @@ def test_one_line_of_each_group_stays(documents):
     docs = documents([f"intro\n{line}", f"{line}!\nother words", None])
     assert {r.doc_id: r.text for r in drop_fuzzy_lines(docs).collect()} == {0: f"intro\n{line}", 1: "other words", 2: None}
     assert fuzzy_line_groups(documents([])).count() == 0
+
+
+def test_hashed_sets_have_the_sizes_of_plain_ones():
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("ab é🐍", k=rng.choice([1, 5, 30, 2000]))) for _ in range(200)] + ["x", "x" * 500]
+    sets = shingle_sets(lines)
+    assert [len(s) for s in sets] == [len(shingles(x)) for x in lines]
+    for a, b in zip(range(200), range(1, 201)):
+        assert len(set(sets[a]) & set(sets[b])) == len(shingles(lines[a]) & shingles(lines[b]))
+    assert shingle_sets([]) == []
+
+
+def test_repeated_rows_share_their_fate(documents):
+    line = "please share this article with all of your friends today and read the next one tomorrow"
+    repeated = [(1, line), (1, line), (2, line + "!")]
+    assert sorted((r.doc_id, r.kept) for r in fuzzy_line_groups(documents(repeated)).collect()) == [(1, True), (1, True), (2, False)]
+    earlier = [(None, line), *repeated]
+    assert [r.doc_id for r in fuzzy_line_groups(documents(earlier)).filter("kept").collect()] == [None]
