@@ -7,7 +7,7 @@ thresholds, and follows the monthly servicing feed in batch and streaming.
 
 Layout:
 
-- ``sources``: explicit table schemas, readers, the versioned table store.
+- ``sources``: explicit table schemas, readers, written tables.
 - ``functions``: column expressions (month parsing, returns, flags, recodes).
 - ``operators``: DataFrame-to-DataFrame building blocks.
 - ``plans``: one job per report, taking ``(spark, data_dir)``.

@@ -1,8 +1,8 @@
 """Checking charged interest rates against the posted rate card.
 
 The card is folded into one row per sub-grade that lists its periods, a table
-of a few dozen rows whatever the number of loans. It is broadcast, and every
-loan looks its period up in the list.
+of a few dozen rows whatever the number of loans. Every loan looks its period up
+in the list; Spark broadcasts the table where its size allows.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def with_posted_rate(loans: DataFrame, card: DataFrame) -> DataFrame:
     )
     base = loans.filter(month.isNotNull() & F.col("sub_grade").isNotNull())
     return (
-        base.join(F.broadcast(periods), "sub_grade", "left")
+        base.join(periods, "sub_grade", "left")
         .withColumn("posted_rate", F.array_max(valid)["posted_rate"])
         .drop("_periods")
     )
