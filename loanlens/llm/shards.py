@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from contextlib import contextmanager
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.tokens import END_OF_TEXT, encode, ranks_path
 from loanlens.sources.store import materialize, workspace_root
 
 ROUNDS = 4
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -112,12 +114,60 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator
         yield rows(filled, len(rest) - full)
 
 
+class Sequences:
+    """The encoded sequences of a corpus, to be read in training order.
+
+    They are encoded once and written to the shared workspace; a lost executor
+    reads them again from there. They stay compressed until they have reached
+    their shard.
+    """
+
+    def __init__(self, docs: DataFrame, length: int, key: int, shard_size: int, tokenizer: str | None):
+        self.key, self.shard_size = key, shard_size
+        self.packed = materialize(
+            docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
+                partial(_pack, path=tokenizer or ranks_path(), length=length),
+                "part int, number bigint, n_tokens int, low binary, high binary",
+            ),
+            "sequences",
+        )
+        # One number per partition, as many as there are input splits.
+        counts = {r["part"]: r["n"] for r in self.packed.groupBy("part").agg(F.count("*").alias("n")).collect()}
+        parts = sorted(counts)
+        self.starts = dict(zip(parts, np.cumsum([0, *[counts[p] for p in parts]]).tolist()))
+        self.n = sum(counts.values())
+        self.shards = max(1, -(-self.n // shard_size))
+
+    def in_order(self, first: int, end: int, max_partitions: int) -> DataFrame:
+        """The sequences of the shards from ``first`` up to ``end``, as :func:`training_order` returns them."""
+        starts, n, key, shard_size = self.starts, self.n, self.key, self.shard_size
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                start = np.array([starts[p] for p in batch.column("part").to_pylist()], np.int64)
+                slot = slots(start + batch.column("number").to_numpy(), n, key)
+                columns = [pa.array(slot), pa.array(slot // shard_size), pa.array(slot % shard_size)]
+                placed = pa.record_batch(
+                    [*columns, *[batch.column(c) for c in ("n_tokens", "low", "high")]],
+                    ["slot", "shard", "row", "n_tokens", "low", "high"],
+                )
+                yield placed.filter(pa.array((slot >= first * shard_size) & (slot < end * shard_size)))
+
+        columns = "slot bigint, shard bigint, row bigint, n_tokens int"
+        placed = self.packed.mapInArrow(place, f"{columns}, low binary, high binary")
+        together = -(-(end - first) // max_partitions)
+        target = F.floor((F.col("shard") - first) / together).cast("int")
+        dealt = placed.repartitionById(-(-(end - first) // together), target)
+        return dealt.sortWithinPartitions("slot").mapInArrow(_join_halves, f"{columns}, tokens binary")
+
+
 def training_order(
     docs: DataFrame,
     length: int = 2048,
     key: int = 42,
     shard_size: int = 4096,
     tokenizer: str | None = None,
+    max_partitions: int = 20_000,
 ) -> DataFrame:
     """Every sequence of ``docs`` with its place in the training order.
 
@@ -125,40 +175,14 @@ def training_order(
     slot divided by ``shard_size``, and the rest), ``n_tokens`` (without the
     filling of a last sequence) and ``tokens``, the ids as little-endian
     16-bit numbers, all of one size. Rows come shard by shard, each shard in
-    one partition and in order.
+    one partition and in order; beyond ``max_partitions`` shards, a partition
+    holds several that follow each other.
 
     Null and empty texts give no tokens. Repeated rows are encoded each. An
-    empty table gives no rows. Sequences are encoded once and written to the
-    shared workspace; a lost executor reads them again from there. They stay
-    compressed until they have reached their shard.
+    empty table gives no rows.
     """
-    packed = materialize(
-        docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-            partial(_pack, path=tokenizer or ranks_path(), length=length),
-            "part int, number bigint, n_tokens int, low binary, high binary",
-        ),
-        "sequences",
-    )
-    # One number per partition, as many as there are input splits.
-    counts = {r["part"]: r["n"] for r in packed.groupBy("part").agg(F.count("*").alias("n")).collect()}
-    parts = sorted(counts)
-    starts = dict(zip(parts, np.cumsum([0, *[counts[p] for p in parts]]).tolist()))
-    n = sum(counts.values())
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = np.array([starts[p] for p in batch.column("part").to_pylist()], np.int64)
-            slot = slots(first + batch.column("number").to_numpy(), n, key)
-            columns = [pa.array(slot), pa.array(slot // shard_size), pa.array(slot % shard_size)]
-            yield pa.record_batch(
-                [*columns, *[batch.column(c) for c in ("n_tokens", "low", "high")]],
-                ["slot", "shard", "row", "n_tokens", "low", "high"],
-            )
-
-    columns = "slot bigint, shard bigint, row bigint, n_tokens int"
-    placed = packed.mapInArrow(place, f"{columns}, low binary, high binary")
-    dealt = placed.repartitionById(max(1, -(-n // shard_size)), F.col("shard").cast("int"))
-    return dealt.sortWithinPartitions("slot").mapInArrow(_join_halves, f"{columns}, tokens binary")
+    sequences = Sequences(docs, length, key, shard_size, tokenizer)
+    return sequences.in_order(0, sequences.shards, max_partitions)
 
 
 def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
@@ -214,16 +238,47 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def sequence_files(docs: DataFrame, folder: str | None = None, **options) -> DataFrame:
+@contextmanager
+def _free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files as soon as the query is done."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
+def sequence_files(
+    docs: DataFrame,
+    folder: str | None = None,
+    length: int = 2048,
+    key: int = 42,
+    shard_size: int = 4096,
+    tokenizer: str | None = None,
+    max_partitions: int = 20_000,
+    ranges: int = 4,
+) -> DataFrame:
     """Write ``docs`` in training order as shard files and return where every sequence lies.
 
     One row per sequence: ``slot``, ``shard``, ``row``, ``n_tokens`` and the
     shard's ``path``. Files go below ``folder``, by default a fresh folder of
-    the shared workspace; ``options`` are those of :func:`training_order`.
+    the shared workspace. Shards are written in ``ranges`` that follow each
+    other, so that only one range's sequences lie in shuffle files at a time.
+    The other parameters are those of :func:`training_order`.
     """
-    folder = folder or f"{workspace_root(docs.sparkSession)}/loanlens-shards-{uuid.uuid4().hex[:12]}"
-    files = write_shards(training_order(docs, **options), folder)
-    placed = files.select("shard", "path", F.posexplode(F.arrays_zip("slots", "n_tokens")).alias("row", "_at"))
+    spark = docs.sparkSession
+    folder = folder or f"{workspace_root(spark)}/loanlens-shards-{uuid.uuid4().hex[:12]}"
+    sequences = Sequences(docs, length, key, shard_size, tokenizer)
+    step = -(-sequences.shards // ranges)
+    with _free_shuffles(spark):
+        files = [
+            write_shards(sequences.in_order(first, min(first + step, sequences.shards), max_partitions), folder)
+            for first in range(0, sequences.shards, step)
+        ]
+    placed = reduce(DataFrame.union, files).select(
+        "shard", "path", F.posexplode(F.arrays_zip("slots", "n_tokens")).alias("row", "_at")
+    )
     return placed.select(
         F.col("_at.slots").alias("slot"), "shard", F.col("row").cast("long").alias("row"), "_at.n_tokens", "path"
     )

@@ -106,6 +106,10 @@ def test_files_hold_ranges_of_slots(documents, tmp_path):
     order = training_order(docs, length=16, shard_size=50)
     parts = order.selectExpr("spark_partition_id() as part", "shard").distinct().collect()
     assert all(p.part == p.shard for p in parts)
+    few = training_order(docs, length=16, shard_size=50, max_partitions=3)
+    assert {r.slot: bytes(r.tokens) for r in few.collect()} == want
+    parts = few.selectExpr("spark_partition_id() as part", "shard").distinct().collect()
+    assert len({p.part for p in parts}) <= 3 < len(parts)
 
 
 def test_query_writes_its_sequences(spark, sf001):
