@@ -2,7 +2,10 @@
 
 Rules decide the urls they fit. For the rest, two personalised PageRanks run
 over the links between hosts: trust flows along links from hosts the rules
-allow, distrust flows against them from hosts the rules block.
+allow, distrust flows against them from hosts the rules block. Each is divided
+by the rank the host gets when every host is a seed, so a score says what share
+of the pages around a host the rules allow or block, however many neighbours
+it has.
 """
 
 from __future__ import annotations
@@ -85,14 +88,15 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance:
     return rank
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.25) -> DataFrame:
     """Allow or block every page of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict``, and the host's ``trust`` and ``distrust``. The longest rule
     that fits decides. Other pages are blocked when their host's distrust is
-    above ``threshold`` and above its trust. A host's seed is the share of its
-    pages that rules allow, or block.
+    above ``threshold`` and above its trust. Both lie between 0 and 1: the
+    share of pages that rules allow, or block, on the host and those linked to
+    it, near ones weighing most.
 
     A null url, or one without ``://``, has an empty host and path; like hosts
     that no rule's influence reaches, such pages are allowed. Repeated rows
@@ -103,16 +107,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5)
         "found", matching_rule(F.col("host"), F.col("path"), rules)
     )
     ruled = F.col("found.verdict")
+    shares = [F.avg(F.when(ruled == kind, 1.0).otherwise(0.0)).alias(kind) for kind in ("allow", "block")]
+    every = [F.lit(1.0).alias(f"{kind}_all") for kind in ("allow", "block")]
+    kinds = ["allow", "allow_all", "block", "block_all"]
     seeds = (
-        judged.groupBy("host")
-        .agg(*[F.avg(F.when(ruled == kind, 1.0).otherwise(0.0)).alias(kind) for kind in ("allow", "block")])
-        .select("host", F.explode(F.create_map(F.lit("allow"), "allow", F.lit("block"), "block")).alias("kind", "score"))
-        .filter("host != '' and score > 0")
+        judged.filter("host != ''").groupBy("host").agg(*shares).select("*", *every)
+        .select("host", F.explode(F.create_map(*[x for k in kinds for x in (F.lit(k), F.col(k))])).alias("kind", "score"))
+        .filter("score > 0")
     )
     links = materialize(host_links(judged), "host-links")
-    both = links.select(F.lit("allow").alias("kind"), "a", "b").union(links.select(F.lit("block"), "b", "a"))
-    scores = spread(seeds, both).groupBy("host").pivot("kind", ["allow", "block"]).agg(F.first("score"))
-    trust, distrust = (F.coalesce(F.col(kind), F.lit(0.0)) for kind in ("allow", "block"))
+    forward, against = links.select("a", "b"), links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = forward.withColumn("kind", F.explode(F.array(*map(F.lit, kinds[:2])))).unionByName(
+        against.withColumn("kind", F.explode(F.array(*map(F.lit, kinds[2:]))))
+    )
+    scores = spread(seeds, both).groupBy("host").pivot("kind", kinds).agg(F.first("score"))
+    trust, distrust = (
+        F.coalesce(F.col(kind) / F.col(f"{kind}_all"), F.lit(0.0)) for kind in ("allow", "block")
+    )
     spread_verdict = F.when((distrust > threshold) & (distrust > trust), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id",

@@ -34,9 +34,19 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
         (4, "http://friend.org/", "<p>no link</p>"),
     ]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
-    rows = {r.page_id: r for r in judge_urls(table, RULES, threshold=0.3).collect()}
+    rows = {r.page_id: r for r in judge_urls(table, RULES).collect()}
     assert rows[2].verdict == "block" and rows[2].trust == 0
-    assert rows[4].verdict == "allow" and rows[4].trust > 0.5
+    assert rows[4].verdict == "allow" and rows[4].trust > 0.4
+
+
+def test_hosts_are_judged_by_their_domain_however_many_siblings(spark):
+    for siblings in (3, 40):
+        urls = [f"http://h{i}.bad.net/es/" for i in range(siblings)] + [f"http://h{i}.fine.net/de/" for i in range(siblings)]
+        urls += ["http://new.bad.net/de/", "http://new.fine.net/de/", "http://new.fine.net/de/", "http://h0.fine.net/es/"]
+        table = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+        rows = judge_urls(table, RULES).filter("host like 'new.%'").collect()
+        assert {(r.host, r.verdict) for r in rows} == {("new.bad.net", "block"), ("new.fine.net", "allow")}
+        assert len(rows) == 3 and all(0 <= r.distrust <= 1 for r in rows)
 
 
 def test_spread_equals_the_matrix_solution(spark):
