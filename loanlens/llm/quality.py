@@ -77,12 +77,13 @@ def normalised_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.translate(F.lower(line), "123456789", "000000000"), SPACE, " "))
 
 
-def frequent_lines(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
+def frequent_lines(docs: DataFrame, host: str, max_share: float, min_docs: int) -> DataFrame:
     """Lines to remove per document: ``_id, _text_hash, _lines (positions), _words``.
 
-    A line goes when more than ``max_docs`` different texts of its host hold
-    it. Exact copies of a text count once, and the host's first document (by
-    id) keeps the line, so that nothing vanishes from the corpus altogether.
+    A line goes when more than ``max_share`` of its host's different texts hold
+    it, and more than ``min_docs``. Exact copies of a text count once, and the
+    host's first document (by id) keeps the line, so that nothing vanishes from
+    the corpus altogether.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = materialize(
@@ -106,8 +107,11 @@ def frequent_lines(docs: DataFrame, host: str, max_docs: int) -> DataFrame:
     common = (
         lines.groupBy("_host", "_hash")
         .agg(F.count_distinct("_text_hash").alias("_texts"), F.min("_id").alias("_first"))
-        .filter(F.col("_texts") > max_docs)
+        .filter(F.col("_texts") > min_docs)
     )
+    hosts = lines.select("_host", "_text_hash").distinct().groupBy("_host").agg(F.count("*").alias("_all"))
+    c, h = common.alias("c"), hosts.alias("h")
+    common = c.join(h, F.col("c._host").eqNullSafe(F.col("h._host")) & (F.col("_texts") > max_share * F.col("_all"))).select("c.*")
     a, b = lines.alias("a"), common.alias("b")
     hit = (
         F.col("a._host").eqNullSafe(F.col("b._host"))
@@ -138,13 +142,17 @@ def _without(text: Column, cut: Column) -> Column:
 def quality_rules(
     docs: DataFrame,
     host: str = "source",
-    max_docs: int = 20,
+    max_share: float = 0.04,
+    min_docs: int = 20,
     min_words: int = 10,
     max_repeat_percent: int = 20,
     min_left: float = 0.5,
 ) -> DataFrame:
     """Judge every document and remove the lines its host repeats.
 
+    A line is repeated when more than ``max_share`` of the host's different
+    texts hold it, and more than ``min_docs`` of them.
+
     Returns the columns of ``docs`` with ``text`` cleaned, and the statistics
     of the whole text as it was, ``n_cut_words``, ``base_failed`` and ``kept``.
     ``base_failed``: fewer than ``min_words`` words, or more than
@@ -159,7 +167,7 @@ def quality_rules(
     judged = docs.withColumns(
         text_statistics(F.col("text")) | {"_hash": F.xxhash64(F.coalesce(F.col("text"), F.lit("")))}
     )
-    cut = frequent_lines(docs, host, max_docs)
+    cut = frequent_lines(docs, host, max_share, min_docs)
     joined = judged.join(
         cut, judged["doc_id"].eqNullSafe(cut["_id"]) & (judged["_hash"] == cut["_text_hash"]), "left"
     )
