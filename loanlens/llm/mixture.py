@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.tokens import with_token_counts
 from loanlens.sources.store import materialize
 
 LEVELS = ("domain", "lang", "source")
@@ -72,42 +73,47 @@ def leaf_budgets(
     return tree
 
 
-def mix_sources(
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """Choose documents so that the tree's leaves meet their target weights.
+
+    Returns one row per chosen document and pass: ``doc_id``, the three
+    levels, ``epoch`` (from 0) and ``n_tokens``. See :func:`choose` for the
+    ``options`` and for how documents are chosen.
+    """
+    return choose(docs, **options).drop("_text")
+
+
+def choose(
     docs: DataFrame,
     budget_share: float = 1.0,
     weights: Mapping[tuple[str, ...], float] | None = None,
-    length: Column | None = None,
     domain: Column | None = None,
     max_epochs: int = 4,
     seed: int = 42,
     bucket: int = 10_000,
+    tokenizer: str | None = None,
 ) -> DataFrame:
-    """Choose documents so that the tree's leaves meet their target weights.
+    """The rows of :func:`mix_sources` with a checksum of each text, ``_text``.
 
-    ``budget_share`` is the size of the mixture against the corpus; ``length``
-    measures a document (words by default) and ``domain`` derives the top
-    level from other columns. Returns one row per chosen document and pass:
-    ``doc_id``, the three levels, ``epoch`` (from 0) and ``n_tokens``.
+    ``budget_share`` is the size of the mixture against the corpus, both in
+    tokens of the rank file ``tokenizer``; ``domain`` derives the top level
+    from other columns.
 
     In every pass documents come in an order of their own, drawn from ``seed``.
     The last pass of a leaf ends with the document that reaches the budget.
     Null levels form leaves of their own; documents without a token are never
-    needed and not chosen. Repeated rows are documents each, drawn together.
+    needed and not chosen. Repeated rows are documents each, drawn together;
+    documents of one id, or without one, are told apart by their texts.
     A leaf's running total is taken in buckets of about ``bucket`` documents,
     then over the buckets, so a leaf may hold any share of the corpus.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    n_tokens = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")) if length is None else length
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            (F.lit("all") if domain is None else domain).alias("domain"),
-            "lang",
-            "source",
-            n_tokens.cast("long").alias("n_tokens"),
-        ).filter("n_tokens > 0"),
-        "document-lengths",
-    )
+    domain = F.lit("all") if domain is None else domain
+    texts = docs.select("doc_id", domain.alias("domain"), "lang", "source", _text_hash().alias("_text"), "text")
+    sized = materialize(with_token_counts(texts, tokenizer).filter("n_tokens > 0"), "document-lengths")
     leaves = materialize(
         sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("_held"), F.count("*").alias("_docs")), "mixture-leaves"
     )
@@ -126,7 +132,7 @@ def mix_sources(
         "mixture-budgets",
     )
     chosen = match(sized, budgets, LEVELS)
-    columns = ["doc_id", *LEVELS, "epoch", "n_tokens"]
+    columns = ["doc_id", *LEVELS, "epoch", "n_tokens", "_text"]
     whole = chosen.filter("_whole > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_whole") - 1)))
 
     # A draw's place among all 64-bit numbers gives its bucket, so buckets lie in drawing order.
@@ -134,7 +140,7 @@ def mix_sources(
     last = (
         chosen.filter("_part > 0")
         .withColumn("epoch", F.col("_whole"))
-        .withColumn("_draw", F.xxhash64("doc_id", "epoch", F.lit(seed)))
+        .withColumn("_draw", F.xxhash64("doc_id", "_text", "epoch", F.lit(seed)))
         .withColumn("_bucket", F.floor(place * F.ceil(F.col("_docs") / bucket)))
     )
     before = Window.partitionBy(*LEVELS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -143,8 +149,8 @@ def mix_sources(
         .agg(F.sum("n_tokens").alias("_in"))
         .withColumn("_before", F.coalesce(F.sum("_in").over(before), F.lit(0)))
     )
-    within = Window.partitionBy(*LEVELS, "_bucket").orderBy("_draw", "doc_id")
-    within = within.rowsBetween(Window.unboundedPreceding, -1)
+    # Only smaller draws count, so repeated rows all start at the same place.
+    within = Window.partitionBy(*LEVELS, "_bucket").orderBy("_draw").rangeBetween(Window.unboundedPreceding, -1)
     prefix = (
         match(last, buckets, [*LEVELS, "_bucket"])
         .filter("_before < _part")
@@ -155,7 +161,13 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents that :func:`mix_sources` chooses, once per pass, with the columns of ``docs``."""
-    passes = mix_sources(docs, **options).groupBy("doc_id").agg(F.count_distinct("epoch").alias("_passes"))
+    """The documents that :func:`mix_sources` chooses, once per pass, with the columns of ``docs``.
+
+    A document is known by its id, text, language and source, so documents
+    without an id each keep their own number of passes.
+    """
+    keys = ["doc_id", "lang", "source", "_text"]
+    passes = choose(docs, **options).groupBy(*keys).agg(F.count_distinct("epoch").alias("_passes"))
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "lang", "source", _text_hash().alias("_text"))
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_passes")))
-    return match(docs, passes, ["doc_id"]).withColumn("_pass", copies).select(*docs.columns)
+    return match(rows, passes, keys).select("_row", copies).select("_row.*")

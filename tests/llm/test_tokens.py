@@ -1,10 +1,13 @@
 """Length totals, mixtures and training order against direct counts and round trips."""
 
 import os
-from collections import Counter, defaultdict
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from loanlens.llm.lengths import length_histogram, length_quantiles, summed_lengths, truncated_totals
 from loanlens.llm.mixture import leaf_budgets, mix_sources, mixed_documents
@@ -46,24 +49,57 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert full == pytest.approx({"a": 10, "b": 500, "c": 500, "d": 40, "e": 500})
 
 
-def test_mixture_meets_budgets_with_whole_passes_and_a_prefix(spark, documents):
-    big = documents([(i, "w " * (i % 9 + 1)) for i in range(600)], source="big")
-    small = documents([(1000 + i, "w " * 5) for i in range(20)] + [(2000, None), (2001, " ")], source="small")
-    docs = big.union(small)
-    rows = mix_sources(docs, budget_share=0.2, weights={("all", "en", "small"): 1}, bucket=50).collect()
-    total = sum(i % 9 + 1 for i in range(600)) + 100
-    spent, passes = Counter(), defaultdict(list)
-    for r in rows:
-        spent[r.source] += r.n_tokens
-        passes[r.doc_id].append(r.epoch)
-    want = total * 0.2 / 2
-    assert want <= spent["big"] < want + 9 and want <= spent["small"] < want + 5 or spent["small"] == 400
-    assert all(sorted(e) == list(range(len(e))) for e in passes.values())
-    assert {len(passes[1000 + i]) for i in range(20)} <= {3, 4}
-    again = mix_sources(docs.repartition(7), budget_share=0.2, bucket=50).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
-    assert mixed_documents(docs, budget_share=0.2, bucket=50).count() == len(rows)
-    assert mix_sources(documents([])).count() == 0
+def spark_hash(*values, seed=42):
+    """What ``xxhash64`` gives for the values: each is hashed with the hash before it as seed."""
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value
+        seed = xxhash.xxh64_intdigest(data, seed)
+    return seed - 2**64 if seed >= 2**63 else seed
+
+
+def plain_mixture(docs, budget, max_epochs=4, seed=42):
+    """Passes per document when two leaves of equal weight share ``budget``, in plain Python."""
+    held = Counter()
+    for _, _, source, n in docs:
+        held[source] += n
+    small, large = sorted(held, key=held.get)
+    first = min(budget / 2, held[small] * max_epochs)
+    out = Counter()
+    for source, share in ((small, first), (large, min(budget - first, held[large] * max_epochs))):
+        whole, part = divmod(round(share), held[source])
+        own = [d for d in docs if d[2] == source and d[3]]
+        long = lambda x: struct.pack("<q", x)
+        draw = lambda d: spark_hash(long(d[0]), long(spark_hash(d[1])), long(whole), struct.pack("<i", seed))
+        at = 0
+        for d in sorted(own, key=draw):
+            out[d[0]] = whole + (at < part)
+            at += d[3]
+    return +out
+
+
+@pytest.mark.parametrize("share", [0.05, 0.2, 0.7, 1.0])
+def test_mixture_equals_a_plain_selection_in_tokens(documents, share):
+    big = [(i, "naïve words " * (i % 9 + 1)) for i in range(600)]
+    small = [(1000 + i, "unbelievable " * 5) for i in range(20)] + [(2000, None), (2001, "")]
+    docs = documents(big, source="big").union(documents(small, source="small"))
+    sized = [(i, t or "", s, len(encode(t, ranks_path()))) for s, own in (("big", big), ("small", small)) for i, t in own]
+    rows = mix_sources(docs, budget_share=share, bucket=50).collect()
+    assert Counter(r.doc_id for r in rows) == plain_mixture(sized, share * sum(d[3] for d in sized))
+    assert {(r.doc_id, r.n_tokens) for r in rows} <= {(d[0], d[3]) for d in sized}
+    assert mixed_documents(docs, budget_share=share, bucket=50).count() == len(rows)
+
+
+def test_mixture_keeps_repeated_rows_together_and_the_caller_s_columns(documents):
+    texts = [(None, f"text {i} of many") for i in range(40)] + [(7, "the same row")] * 30 + [(7, "another text")]
+    docs = documents(texts).withColumn("_passes", F.lit("mine")).withColumn("n_tokens", F.lit("also mine"))
+    chosen = mix_sources(docs, budget_share=0.5).collect()
+    mixed = mixed_documents(docs, budget_share=0.5)
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert len(rows) == len(chosen) and {(r._passes, r.n_tokens) for r in rows} == {("mine", "also mine")}
+    counts = Counter(r.text for r in rows)
+    assert counts.pop("the same row", 0) in (0, 30) and set(counts.values()) == {1}
+    assert mix_sources(documents([])).count() == 0 and mixed_documents(documents([])).count() == 0
 
 
 def test_slots_are_a_permutation():
