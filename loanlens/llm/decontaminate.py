@@ -1,8 +1,8 @@
 """Benchmark decontamination: find test passages in training documents.
 
-The benchmark's n-grams are a small, bounded set. They travel to every task as
-a broadcast hash set; each document's token windows are looked up in it and
-verified word by word.
+The benchmark's n-grams travel to every task as a broadcast hash set of bounded
+size, several one after the other for a large benchmark. Each document's token
+windows are looked up in it and verified word by word.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loanlens.sources.store import materialize
 
 #: Lower-cases A-Z and turns every byte that is not a digit, a letter or part of a non-ASCII character into a space.
 WORD_BYTES = bytes(
@@ -115,17 +118,69 @@ def _slices(texts: pa.Array, limit: int = 4_000_000) -> Iterator[tuple[int, list
         yield start, run
 
 
-def benchmark_ngrams(benchmark: DataFrame, n: int, max_words: int) -> Ngrams:
-    """Read the benchmark (``item_id``, ``text``) into an n-gram set.
+def benchmark_parts(benchmark: DataFrame, n: int, max_words: int) -> Iterator[Ngrams]:
+    """The benchmark (``item_id``, ``text``) as n-gram sets of about ``max_words`` words at most.
 
-    Raises ``ValueError`` above ``max_words`` words: the set is broadcast, so
-    a larger benchmark is to be given in parts.
+    Each set is broadcast, so its size is bounded: items of a larger benchmark
+    are dealt to several sets. An item is never split.
     """
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).filter("text is not null")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    if size > 8 * max_words:
-        raise ValueError(f"the benchmark has {size} bytes, more than {8 * max_words}; scan it in parts")
-    return Ngrams([(r["item_id"], bytes(r["text"])) for r in items.collect()], n)
+    parts = max(1, -(-size // (8 * max_words)))
+    for part in range(parts):
+        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else items
+        yield Ngrams([(r["item_id"], bytes(r["text"])) for r in own.collect()], n)
+
+
+def mark_hits(docs: DataFrame, benchmark: DataFrame, n: int, max_words: int, keep_text: bool) -> DataFrame:
+    """Look for the benchmark in every row of ``docs``.
+
+    Returns ``row`` (the other columns), ``text`` as bytes if ``keep_text``,
+    ``n_words``, ``hits`` (positions of words inside a benchmark window) and
+    ``items``. A benchmark of several parts is searched for part by part; the
+    hits so far travel with their row, and rows are written between parts.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
+    rows = docs.select(
+        F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("binary").alias("text")
+    )
+    schema = (
+        T.StructType(rows.schema.fields)
+        .add("n_words", T.LongType())
+        .add("hits", T.ArrayType(T.IntegerType()))
+        .add("items", T.ArrayType(benchmark.schema["item_id"].dataType))
+    )
+
+    def search(rows: DataFrame, grams: Ngrams, keep_text: bool) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(grams)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, texts in _slices(batch.column("text")):
+                    part = batch.slice(start, len(texts))
+                    n_words, hits, items = scan(texts, shared.value)
+                    if "hits" in part.schema.names:
+                        hits = [np.union1d(h, old) for h, old in zip(hits, part.column("hits").to_pylist())]
+                        items = [own.union(old) for own, old in zip(items, part.column("items").to_pylist())]
+                    columns = [
+                        part.column("row"),
+                        part.column("text") if keep_text else pa.nulls(len(texts), pa.binary()),
+                        pa.array(n_words, pa.int64()),
+                        pa.array([h.astype(np.int32) for h in hits], pa.list_(pa.int32())),
+                        pa.array([list(i) for i in items], pa.list_(item_type)),
+                    ]
+                    yield pa.record_batch(columns, ["row", "text", "n_words", "hits", "items"])
+
+        return rows.mapInArrow(run, schema)
+
+    last = None
+    for grams in benchmark_parts(benchmark, n, max_words):
+        if last is not None:
+            rows = materialize(search(rows, last, keep_text=True), "benchmark-hits")
+        last = grams
+    return search(rows, last, keep_text)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, max_words: int = 5_000_000) -> DataFrame:
@@ -135,29 +190,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, max_w
     alike. An item without an id still counts as a hit and is listed as null.
     An empty benchmark finds nothing. Other columns of ``docs`` are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_ngrams(benchmark, n, max_words))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in _slices(batch.column("text")):
-                n_words, hits, items = scan(texts, shared.value)
-                yield pa.record_batch(
-                    [
-                        batch.column("doc_id").slice(start, len(texts)),
-                        pa.array(n_words, pa.int64()),
-                        pa.array([len(h) for h in hits], pa.int64()),
-                        pa.array([list(i) for i in items], pa.list_(item_type)),
-                    ],
-                    ["doc_id", "n_words", "n_hit", "items"],
-                )
+    marked = mark_hits(docs.select("doc_id", "text"), benchmark, n, max_words, keep_text=False)
+    return marked.select("row.doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items")
 
-    from pyspark.sql.pandas.types import to_arrow_type
 
-    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    ids, items = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, f"doc_id {ids}, n_words bigint, n_hit bigint, items array<{items}>"
-    )
+def _cut_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(batch.column("text"), batch.column("hits"))
+        cut = [without_words(t.as_py(), h.values.to_numpy()) if len(h) else t.as_py() for t, h in rows]
+        yield pa.record_batch([batch.column("row"), pa.array(cut, pa.binary())], ["row", "text"])
 
 
 def decontaminate(
@@ -171,21 +212,10 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_ngrams(benchmark, n, max_words))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            for start, texts in _slices(batch.column(at).cast(pa.binary())):
-                part = batch.slice(start, len(texts))
-                hits = scan(texts, shared.value)[1]
-                if remove == "documents":
-                    yield part.filter(pa.array([not len(h) for h in hits]))
-                elif any(map(len, hits)):
-                    cut = [without_words(t, h) if len(h) else t for t, h in zip(texts, hits)]
-                    column = pa.array(cut, pa.binary()).cast(batch.column(at).type)
-                    yield part.set_column(at, batch.schema.field(at), column)
-                else:
-                    yield part
-
-    return docs.mapInArrow(run, docs.schema)
+    marked = mark_hits(docs, benchmark, n, max_words, keep_text=True)
+    if remove == "documents":
+        kept = marked.filter(F.size("hits") == 0)
+    else:
+        kept = marked.select("row", "text", "hits").mapInArrow(_cut_hits, marked.select("row", "text").schema)
+    text = F.col("text").cast(docs.schema["text"].dataType).alias("text")
+    return kept.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.llm.decontaminate import decontaminate, find_contamination
 
@@ -60,5 +61,17 @@ def test_removal_keeps_clean_documents_and_cuts_spans(spark, documents):
     assert cut == {0: "clean text", 1: "Before this:  ! After.", 2: None}
     assert find_contamination(documents([]), bench).count() == 0
     assert decontaminate(documents(texts), bench.limit(0)).count() == 3
-    with pytest.raises(ValueError):
-        find_contamination(documents(texts), bench, max_words=1)
+
+
+def test_a_large_benchmark_is_searched_for_in_parts(spark, documents, case):
+    texts, items = case
+    docs, bench = documents(texts).withColumn("hits", F.lit(1)).withColumn("my row", F.lit("x")), spark.createDataFrame(items, "item_id long, text string")
+    size = sum(len((t or "").encode()) for _, t in items)
+    for r in find_contamination(docs, bench, n=10, max_words=size // 8 // 2).collect():
+        assert (r.n_words, r.n_hit, sorted(r["items"])) == brute(texts[r.doc_id], items, 10)
+    for remove in ("documents", "spans"):
+        whole, parts = (
+            sorted(decontaminate(docs, bench, remove=remove, max_words=m).collect(), key=lambda r: r.doc_id)
+            for m in (5_000_000, size // 8 // 2)
+        )
+        assert whole == parts
