@@ -147,7 +147,7 @@ def mark_hits(docs: DataFrame, benchmark: DataFrame, n: int, max_words: int, kee
         F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("binary").alias("text")
     )
     schema = (
-        T.StructType(rows.schema.fields)
+        T.StructType([*rows.schema.fields])
         .add("n_words", T.LongType())
         .add("hits", T.ArrayType(T.IntegerType()))
         .add("items", T.ArrayType(benchmark.schema["item_id"].dataType))
