@@ -32,16 +32,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def update_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The servicing feed as a stream, files taken in arrival (name) order.
+def update_stream(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int = 4 * 1024**3) -> DataFrame:
+    """The servicing feed as a stream, files taken in arrival order.
 
     ``loan_updates`` may be a folder of Parquet files (a live feed) or a
-    single Parquet file in ``data_dir``.
+    single Parquet file in ``data_dir``. A micro-batch takes the files that
+    wait, up to ``max_bytes_per_trigger`` and one file at least. Each batch
+    loads and commits the state of every partition, so a backlog of many small
+    files costs as much as one file of their size.
     """
     path = table_path(data_dir, "loan_updates")
     reader = (
         spark.readStream.schema(LOAN_UPDATES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", False)
     )
     if is_directory(spark, path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanlens.plans import streams
-from loanlens.streaming.feed import StreamWorkspace
+from loanlens.sources.tables import LOAN_UPDATES_SCHEMA
+from loanlens.streaming import jobs
+from loanlens.streaming.feed import StreamWorkspace, update_stream
 from tests.helpers import assert_frames_match
 
 
@@ -68,3 +71,27 @@ def test_active_loans_sketch_after_restart(spark):
     assert len(merged) == len(exact) == len(got)
     assert (merged.reports_x == merged.reports_y).all()
     assert (abs(merged.active_loans / merged.loans - 1) <= 0.02).all()
+
+
+@pytest.fixture
+def small_files(spark, tmp_path):
+    """A feed of four files with one made-up report each, of one loan."""
+    for k, status in enumerate(["Current", "Default", "Current", "Default"]):
+        at = dt.datetime(2015, k + 1, 1)
+        report = spark.createDataFrame([(k, 1, at, status, 1.0, at.date(), at)], LOAN_UPDATES_SCHEMA)
+        report.coalesce(1).write.mode("append").parquet(f"{tmp_path}/loan_updates.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", ["delinquency_alert_stream"])
+def test_a_backlog_of_small_files_is_one_batch(spark, small_files, job):
+    ws = StreamWorkspace.fresh(spark, job, root=small_files)
+    assert getattr(streams, job)(spark, small_files, workspace=ws).count() > 0
+    assert len(ws.committed_parts()) == 1
+
+
+def test_a_full_batch_leaves_files_to_the_next(spark, small_files):
+    ws = StreamWorkspace.fresh(spark, "alerts", root=small_files)
+    alerts = jobs.delinquency_alerts(update_stream(spark, small_files, max_bytes_per_trigger=1), ws)
+    assert sorted((r.update_id, r.prev_status) for r in alerts.collect()) == [(1, "Current"), (3, "Current")]
+    assert len(ws.committed_parts()) == 4
