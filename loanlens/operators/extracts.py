@@ -69,23 +69,30 @@ def relisted_changes(book: DataFrame) -> DataFrame:
     )
 
 
-def apply_listings(table: DataFrame | None, listed: DataFrame) -> DataFrame:
-    """Merge typed extract rows into the loans table by id.
+def merged_listings(table: DataFrame, listed: DataFrame, stored: str, added: str) -> str:
+    """SQL that merges typed extract rows into the loans table by id.
 
-    A row replaces the stored row of its id when its file sorts equal or
-    later; rows of an earlier file are ignored. Merging the same file again,
-    or files in another order, gives the same table. What a servicing report
-    said of a loan (``status_as_of`` is set) outlives a newer listing.
+    ``stored`` and ``added`` name the two in SQL, with the columns of ``table``
+    and ``listed``; ``_turn`` numbers the merges of ``added``. A row replaces
+    the stored row of its id when its file sorts equal or later; rows of an
+    earlier file are ignored. Merging the same file again, or files in another
+    order, gives the same table. What a servicing report said of a loan
+    (``status_as_of`` is set) outlives a newer listing.
     """
-    both = listed.withColumn("_turn", F.lit(1))
-    if table is not None:
-        both = table.withColumn("_turn", F.lit(0)).unionByName(both, allowMissingColumns=True)
-    columns = [c for c in both.columns if c != "_turn"]
-    aggs = [F.max(F.struct("source_file", "_turn", *[c for c in columns if c not in ("id", "source_file")])).alias("_row")]
-    values = {c: F.col(f"_row.{c}") for c in columns if c != "id"}
+    columns = [*table.columns, *(c for c in listed.columns if c not in table.columns)]
+
+    def rows(have: list[str], turn: str, source: str) -> str:
+        return f"SELECT {', '.join(c if c in have else f'NULL AS {c}' for c in columns)}, {turn} FROM {source}"
+
+    picked = ", ".join(["source_file", "_turn", *(c for c in columns if c not in ("id", "source_file"))])
+    aggs = [f"max(struct({picked})) AS _row"]
+    values = {c: f"_row.{c}" for c in columns if c != "id"}
     if "status_as_of" in columns:
         reported = ["status_as_of", "loan_status", "total_pymnt", "last_pymnt_month"]
-        aggs.append(F.max(F.when(F.col("status_as_of").isNotNull(), F.struct(*reported))).alias("_report"))
-        known = F.col("_report").isNotNull()
-        values |= {c: F.when(known, F.col(f"_report.{c}")).otherwise(values[c]) for c in reported}
-    return both.groupBy("id").agg(*aggs).select("id", *[v.alias(c) for c, v in values.items()])
+        aggs.append(f"max(CASE WHEN status_as_of IS NOT NULL THEN struct({', '.join(reported)}) END) AS _report")
+        values |= {c: f"CASE WHEN _report IS NOT NULL THEN _report.{c} ELSE _row.{c} END" for c in reported}
+    both = f"{rows(table.columns, '0 AS _turn', stored)} UNION ALL {rows(listed.columns, '_turn', added)}"
+    return f"""
+SELECT id, {', '.join(f'{v} AS {c}' for c, v in values.items())}
+FROM (SELECT id, {', '.join(aggs)} FROM ({both}) GROUP BY id)
+"""

@@ -53,12 +53,22 @@ _DERIVED_FROM = {
 }
 
 # Validation rules: reason and the condition that breaks it.
-def _rules() -> list[tuple[str, F.Column]]:
-    return [
-        ("bad_issue_month", F.col("issue_month").isNull()),
-        ("bad_funded_amnt", F.col("funded_amnt").isNull() | (F.col("funded_amnt") < 0)),
-        ("bad_int_rate", F.col("int_rate").isNull() | (F.col("int_rate") <= 0)),
-    ]
+_RULES = {
+    "bad_issue_month": "issue_month IS NULL",
+    "bad_funded_amnt": "funded_amnt IS NULL OR funded_amnt < 0",
+    "bad_int_rate": "int_rate IS NULL OR int_rate <= 0",
+}
+
+# The quarantine's columns over the loans: one row per broken rule, with the raw values that broke it.
+_REASONS = ", ".join(f"CASE WHEN {broken} THEN '{reason}' END" for reason, broken in _RULES.items())
+QUARANTINE_COLUMNS = [
+    "id",
+    f"explode(filter(array({_REASONS}), r -> r IS NOT NULL)) AS reason",
+    "issue_d",
+    "funded_amnt",
+    "int_rate",
+    "source_file",
+]
 
 
 def raw_columns_for(columns: Iterable[str]) -> list[str]:
@@ -96,10 +106,7 @@ def type_loans(rows: DataFrame) -> DataFrame:
     if derived:
         out = out.withColumns(derived)
     if all(c in out.columns for c in ("issue_month", "funded_amnt", "int_rate")):
-        broken = None
-        for _, cond in _rules():
-            broken = cond if broken is None else (broken | cond)
-        out = out.withColumn("is_valid", ~broken)
+        out = out.withColumn("is_valid", ~F.expr(" OR ".join(_RULES.values())))
     return out
 
 
@@ -118,14 +125,4 @@ def current_loans(book: DataFrame, columns: Iterable[str] | None = None) -> Data
 
 def quarantine(loans: DataFrame) -> DataFrame:
     """One row per invalid loan and broken rule, with the raw values that broke it."""
-    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in _rules()])
-    return (
-        loans.select(
-            "id",
-            F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
-            "issue_d",
-            "funded_amnt",
-            "int_rate",
-            "source_file",
-        )
-    )
+    return loans.selectExpr(*QUARANTINE_COLUMNS)

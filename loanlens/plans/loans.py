@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import extracts as X
 from loanlens.operators.loans import (
     LOAN_COLUMNS,
+    QUARANTINE_COLUMNS,
     current_loans,
     latest_rows,
     quarantine,
@@ -128,14 +129,18 @@ WHERE f.files >= 2
 def merge_extract_file(file_rows: DataFrame, database: LoanDatabase) -> DataFrame:
     """Upsert the raw rows of one extract file into the database's loans table.
 
-    The rows are typed and validated, merged by id, and the table is written as
-    its next version with a new quarantine. A file merged twice leaves both as
-    they were. Files that wait together can be merged in one call: the later
-    file's row of a loan wins.
+    The rows are typed, validated and written beside the stored loans; readers
+    of the table and of its quarantine see both merged by id. A merge thus
+    writes as much as the file holds, however large the table is. A file merged
+    twice leaves both as they were. Files that wait together can be merged in
+    one call: the later file's row of a loan wins.
     """
     listed = type_loans(latest_rows(file_rows.select(*raw_columns_for(STORED_COLUMNS))))
-    stored = database.read("loans") if database.holds("loans") else None
-    return _write_loans(database, X.apply_listings(stored, listed))
+    if not database.holds("loans"):
+        return _write_loans(database, listed)
+    merged = database.add(listed, "loans", X.merged_listings)
+    database.define("loan_quarantine", f"SELECT {', '.join(QUARANTINE_COLUMNS)} FROM {database.name}.loans")
+    return merged
 
 
 def _arrival_order(files: list[str | None]) -> list[str | None]:
@@ -149,19 +154,19 @@ def incremental_extract_merge(spark: SparkSession, data_dir: str, database: Loan
 
     The raw rows are written once with a folder per file, so each merge reads
     its own file only. The file names (one small row per file) are the only
-    thing brought to the driver. The merged table equals a full load of all
-    files.
+    thing brought to the driver. After the last file the merged table is
+    written whole, with its quarantine; it equals a full load of all files.
     """
     database = database or LoanDatabase(spark)
     book = read_loan_book(spark, data_dir).select(*raw_columns_for(STORED_COLUMNS))
     keyed = book.withColumn("file_key", F.xxhash64("source_file"))
     by_file = materialize(keyed.hint("rebalance", "file_key"), "extract-files", partition_by="file_key")
     files = [r.source_file for r in by_file.select("source_file").distinct().collect()]
-    merged = current_loans(book.limit(0), STORED_COLUMNS)
+    loans = current_loans(book.limit(0), STORED_COLUMNS)
     for name in _arrival_order(files):
         of_file = (F.col("file_key") == F.xxhash64(F.lit(name))) & F.col("source_file").eqNullSafe(F.lit(name))
-        merged = merge_extract_file(by_file.filter(of_file), database)
-    return merged.select("id", "source_file", "loan_status", "total_pymnt", "last_pymnt_month", "is_valid")
+        loans = merge_extract_file(by_file.filter(of_file), database)
+    return _write_loans(database, loans).select("id", "source_file", "loan_status", "total_pymnt", "last_pymnt_month", "is_valid")
 
 
 INCREMENTAL_EXTRACT_MERGE_SQL = LOANS_CTE_SQL + """

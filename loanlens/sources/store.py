@@ -7,8 +7,10 @@ lost executor then reads files again instead of recomputing from the extracts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -29,6 +31,7 @@ class LoanDatabase:
     Every write makes a new table and then points a view of the plain name at
     it. Readers thus see whole tables only, a job can write the next version of
     a table that it reads, and earlier versions stay until someone drops them.
+    Few rows that change a large table are kept beside its version (``add``).
     Any session on the same catalog finds the tables by the database's name.
     """
 
@@ -50,7 +53,31 @@ class LoanDatabase:
         """Write ``df`` as the next version of ``table`` and return it as written."""
         version = f"{self.name}.{table}_{uuid.uuid4().hex[:12]}"
         df.write.format("parquet").saveAsTable(version)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table} AS SELECT * FROM {version}")
+        return self.define(table, f"SELECT * FROM {version}", version=version, additions=0)
+
+    def add(self, rows: DataFrame, table: str, merged: Callable[[DataFrame, DataFrame, str, str], str]) -> DataFrame:
+        """Add ``rows`` to ``table`` without writing its version anew; readers merge the two.
+
+        ``merged`` gets the version, ``rows`` and the SQL names of the version
+        and of everything added to it, and returns the query that readers see.
+        Added rows carry the number of their addition, from 1, in ``_turn``.
+        The next ``write`` of the table starts over with a version alone.
+        """
+        known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}.{table}").collect())
+        if "version" not in known:
+            self.write(self.read(table), table)
+            return self.add(rows, table, merged)
+        version, turn = known["version"], int(known["additions"]) + 1
+        rows.withColumn("_turn", F.lit(turn)).write.format("parquet").mode("append").saveAsTable(f"{version}_added")
+        added = f"(SELECT * FROM {version}_added WHERE _turn <= {turn})"
+        query = merged(self.spark.table(version), rows, version, added)
+        return self.define(table, query, version=version, additions=turn)
+
+    def define(self, table: str, query: str, **properties: object) -> DataFrame:
+        """Let readers of ``table`` see the result of ``query``."""
+        noted = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        noted = f"TBLPROPERTIES ({noted})" if noted else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table} {noted} AS {query}")
         return self.read(table)
 
 

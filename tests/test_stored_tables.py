@@ -96,6 +96,26 @@ def test_merging_a_file_again_changes_neither_loans_nor_quarantine(spark, folder
     assert sorted(database.read("loans").select("id", "loan_status", "total_pymnt", "status_as_of").collect()) == known
 
 
+def test_a_merge_writes_its_file_only(spark, folder):
+    database = LoanDatabase(spark)
+    loans.ingest_loan_extracts(spark, folder("data", LOANS), database)
+    stored = set(database.read("loans").inputFiles())
+    news = [
+        {"id": 1, "source_file": "c.csv", "loan_status": "Fully Paid", "int_rate": 0.0},
+        {"id": 3, "source_file": "c.csv", "loan_status": "Current"},
+    ]
+    merged = loans.merge_extract_file(_book(spark, *news), database)
+    files = set(merged.inputFiles())
+    assert stored < files
+    assert spark.read.parquet(*(files - stored)).count() == 2
+    assert {r.id: (r.source_file, r.is_valid) for r in merged.collect()} == {
+        1: ("c.csv", False), 2: ("b.csv", True), 3: ("c.csv", True),
+    }
+    assert [(r.id, r.reason) for r in database.read("loan_quarantine").collect()] == [(1, "bad_int_rate")]
+    loans.merge_extract_file(_book(spark, {"id": 4, "source_file": "d.csv"}), database)
+    assert merged.count() == 3 and database.read("loans").count() == 4
+
+
 def test_a_late_report_rebuilds_its_own_loan(spark, folder):
     database = LoanDatabase(spark)
     reports = [_report(1, 1, 1, "Current", 1.0), _report(2, 1, 3, "Current", 3.0), _report(3, 2, 1, "Current", 1.0)]
