@@ -83,7 +83,13 @@ def small_files(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", ["delinquency_alert_stream"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "delinquency_alert_stream",
+        "loan_status_stream",
+    ],
+)
 def test_a_backlog_of_small_files_is_one_batch(spark, small_files, job):
     ws = StreamWorkspace.fresh(spark, job, root=small_files)
     assert getattr(streams, job)(spark, small_files, workspace=ws).count() > 0
