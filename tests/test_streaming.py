@@ -89,6 +89,7 @@ def small_files(spark, tmp_path):
         "delinquency_alert_stream",
         "loan_status_stream",
         "approx_active_loans_stream",
+        "status_count_stream",
     ],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, small_files, job):
