@@ -108,14 +108,20 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order of their first ``depth`` bytes or more, and each suffix's place in it."""
-    rank, width = text.astype(np.uint64), 1
-    while width < depth:
+    # The first four bytes are a rank already.
+    ahead = np.r_[text, np.zeros(3, np.uint8)].astype(np.uint64)
+    rank, width = np.zeros(len(text), np.uint64), 4
+    for k in range(width):
+        rank = rank << np.uint64(8) | ahead[k : k + len(text)]
+    while True:
         key = rank << np.uint64(32)
         key[:-width] |= rank[width:]
         order = np.argsort(key)
+        width *= 2
+        if width >= depth:
+            break
         key = key[order]
         rank[order] = np.cumsum(np.r_[1, key[1:] != key[:-1]]).astype(np.uint64)
-        width *= 2
     place = np.empty(len(text), np.int64)
     place[order] = np.arange(len(text))
     return order, place
