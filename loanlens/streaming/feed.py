@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.sources.store import workspace_root
@@ -93,12 +93,16 @@ class StreamWorkspace:
         return self.spark.read.parquet(*parts)
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame | None:
-        """Per key, the rows written by the greatest batch id (all of that batch's rows)."""
+        """Per key, the rows written by the greatest batch id (all of that batch's rows).
+
+        A window finds them where the rows lie. A join with the keys' last batches
+        would send those to the driver whenever Spark broadcasts them.
+        """
         rows = self.read_rows()
         if rows is None:
             return None
-        last = rows.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
-        return rows.join(last, [*keys, "_batch"], "left_semi").dropDuplicates().drop("_batch")
+        last = F.max("_batch").over(Window.partitionBy(*keys))
+        return rows.withColumn("_last", last).filter("_batch = _last").drop("_last").dropDuplicates().drop("_batch")
 
     def run(self, frame: DataFrame, output_mode: str = "update") -> None:
         """Process everything available now, then stop (restartable from the checkpoint)."""

@@ -98,6 +98,20 @@ def test_a_backlog_of_small_files_is_one_batch(spark, small_files, job):
     assert len(ws.committed_parts()) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        ("loan_status_stream", "loan_id"),
+    ],
+)
+def test_the_state_is_read_without_a_broadcast(spark, small_files, job, key):
+    ws = StreamWorkspace.fresh(spark, job, root=small_files)
+    getattr(streams, job)(spark, small_files, workspace=ws)
+    latest = ws.read_latest([key])
+    assert latest.count() > 0
+    assert "Broadcast" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_full_batch_leaves_files_to_the_next(spark, small_files):
     ws = StreamWorkspace.fresh(spark, "alerts", root=small_files)
     alerts = jobs.delinquency_alerts(update_stream(spark, small_files, max_bytes_per_trigger=1), ws)
