@@ -102,6 +102,7 @@ def test_a_backlog_of_small_files_is_one_batch(spark, small_files, job):
     ("job", "key"),
     [
         ("loan_status_stream", "loan_id"),
+        ("approx_active_loans_stream", "report_month"),
     ],
 )
 def test_the_state_is_read_without_a_broadcast(spark, small_files, job, key):
