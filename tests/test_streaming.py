@@ -103,6 +103,7 @@ def test_a_backlog_of_small_files_is_one_batch(spark, small_files, job):
     [
         ("loan_status_stream", "loan_id"),
         ("approx_active_loans_stream", "report_month"),
+        ("status_count_stream", "loan_id"),
     ],
 )
 def test_the_state_is_read_without_a_broadcast(spark, small_files, job, key):
