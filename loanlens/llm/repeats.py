@@ -152,8 +152,13 @@ def equal_prefixes(text: np.ndarray, length: int) -> np.ndarray:
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], length: int, part: int = 2_000) -> Iterator[pa.RecordBatch]:
-    """Ranges of strings that start earlier in another fragment of their shard."""
-    for table in whole_shards(batches, part):
+    """Ranges of strings that start earlier in another fragment of their shard.
+
+    About ``part`` fragments go through the transform together: its arrays are
+    read in random order and should stay in the processor's cache.
+    """
+    slices = (batch.slice(a, part) for batch in batches for a in range(0, batch.num_rows, part))
+    for table in whole_shards(slices, part):
         texts, begin = table["text"].to_pylist(), table["start"].to_numpy()
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         at = np.cumsum(sizes) - sizes

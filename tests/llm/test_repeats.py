@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from loanlens.llm import repeats
 from loanlens.llm.repeats import by_shard_size, equal_prefixes, remove_repeats
 
 
@@ -32,6 +34,17 @@ def test_intervals_hold_equal_strings():
         assert len(set(names.values())) == len(names)
 
 
+def test_a_large_batch_goes_through_the_transform_in_parts(monkeypatch):
+    texts = [bytes([65 + n % 26]) * 6 + str(n).encode() for n in range(100)]
+    columns = [pa.array(np.repeat(np.arange(100), 2)), pa.array(np.arange(200)), pa.array(np.zeros(200, np.int64))]
+    batch = pa.record_batch([*columns, pa.array([t for t in texts for _ in range(2)])], ["shard", "doc_id", "start", "text"])
+    sizes = []
+    monkeypatch.setattr(repeats, "equal_prefixes", lambda text, length: sizes.append(len(text)) or equal_prefixes(text, length))
+    found = [row["doc_id"] for part in repeats._find_repeats(iter([batch]), 6, part=20) for row in part.to_pylist()]
+    assert set(range(1, 200, 2)) <= set(found)
+    assert max(sizes) <= 22 * 8 + 6
+
+
 def test_removed_bytes_match_a_plain_search(documents, odd_texts):
     rng = random.Random(11)
     passages = ["".join(rng.choices("abcdé \n", k=rng.choice([70, 100, 130, 400]))) for _ in range(12)]
